@@ -31,11 +31,16 @@ def validate_messages(raw: DataFrame) -> DataFrame:
                           "reason"))
 
 
+def check_messages(raw: DataFrame) -> DataFrame:
+    """The messages with their parsed ``_payload`` and a ``reason`` (NULL when valid)."""
+    return raw.select("*", parse_payload("value").alias("_payload")).withColumn(
+        "reason", Payload("_payload").reject_reason())
+
+
 def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows parsed to the log schema, rejected messages with their reason)."""
     p = Payload("_payload")
-    checked = raw.select("*", parse_payload("value").alias("_payload")).withColumn(
-        "reason", p.reject_reason())
+    checked = check_messages(raw)
     valid = checked.where(F.col("reason").isNull()).select(*p.columns())
     rejected = checked.where(F.col("reason").isNotNull()).select(
         "partition", "offset", "value", "reason")
