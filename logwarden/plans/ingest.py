@@ -12,6 +12,7 @@ from logwarden.sources.lake import read_parquet_lake, write_parquet_by_date
 from logwarden.sources.tables import read_access_log
 from logwarden.sources.topic import read_backlog, stream_backlog
 from logwarden.streaming import ingest as stream_ingest
+from logwarden.streaming.rollups import all_history, read_rollups, write_rollups
 from logwarden.streaming.rollups import batch_rollups as rollups_of
 from logwarden.streaming.runner import drain
 
@@ -114,6 +115,15 @@ BATCH_ROLLUPS_SQL = """
 SELECT batch_id, ip, url, status, count(*) AS requests FROM access_log GROUP BY ALL
 """
 
+ROLLUP_REFRESH_SQL = """
+SELECT ip, url, status, count(*) AS requests FROM access_log GROUP BY ALL
+"""
+
+VALIDATED_INGEST_SQL = f"""
+WITH v AS ({VALIDATE_MESSAGES_SQL})
+SELECT partition, "offset", reason FROM v WHERE NOT is_valid
+"""
+
 LAKE_TO_PARQUET_SQL = """
 SELECT ip, url, method, status, time, batch_id, ingested_at,
        CAST(time AT TIME ZONE 'UTC' AS DATE) AS event_date
@@ -216,3 +226,25 @@ def ingest_loss_check(spark: SparkSession, data_dir: str, work: str | None = Non
 
 
 
+
+
+# Past micro-batches are grouped this many to a rollup folder when backfilling.
+BACKFILL_BATCHES_PER_FOLDER = 10_000
+
+
+def rollup_refresh(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """All-history (ip, url, status) counts refreshed from stored per-batch rollups."""
+    work = work or scratch_dir(spark, "rollups")
+    write_rollups(rollups_of(read_access_log(spark, data_dir)), f"{work}/rollups",
+                  BACKFILL_BATCHES_PER_FOLDER)
+    return all_history(read_rollups(spark, f"{work}/rollups"))
+
+
+def validated_ingest(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Stream the backlog through validation; returns the quarantined messages."""
+    work = work or scratch_dir(spark, "validated")
+    raw = stream_backlog(spark, data_dir, BACKLOG)
+    drain(stream_ingest.ingest_validated(raw, f"{work}/lake", f"{work}/quarantine",
+                                         f"{work}/metrics", f"{work}/checkpoint",
+                                         available_now=True))
+    return spark.read.parquet(f"{work}/quarantine").select("partition", "offset", "reason")

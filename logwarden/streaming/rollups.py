@@ -18,14 +18,27 @@ def batch_rollups(lake: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("requests")))
 
 
-def write_rollups(rollups: DataFrame, path: str) -> None:
-    """Write rollups in a folder per batch id; a replayed batch overwrites its folder."""
-    (rollups.write.mode("overwrite")
+def write_rollups(rollups: DataFrame, path: str, batches_per_folder: int = 1) -> None:
+    """Write rollups in a folder per batch id (or per range of batch ids).
+
+    A live stream writes one micro-batch at a time, so one folder per batch
+    id (``batches_per_folder=1``) makes a replayed batch overwrite exactly its
+    own folder. A backfill over many past batches groups them into ranges so
+    the folder count stays small; rewriting a range replaces it as a whole.
+    """
+    group = F.floor(F.col("batch_id") / F.lit(batches_per_folder)).cast("bigint")
+    (rollups.withColumn("batch_group", group)
+        .repartition("batch_group")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy("batch_group")
         .parquet(path))
 
 
+def read_rollups(spark, path: str) -> DataFrame:
+    return spark.read.parquet(path).select("batch_id", "ip", "url", "status", "requests")
+
+
 def all_history(rollups: DataFrame) -> DataFrame:
     """(ip, url, status, requests) summed over every batch."""
     return rollups.groupBy("ip", "url", "status").agg(
