@@ -37,4 +37,4 @@ def recent_logs(logs: DataFrame, seconds: int = 60) -> DataFrame:
     the Python driver.
     """
     anchor = newest_second(logs)
-    return logs.where(floor_second("time") >= lookback_start(anchor, seconds))
+    return logs.where(F.col("time") >= lookback_start(anchor, seconds))

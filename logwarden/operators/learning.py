@@ -81,7 +81,9 @@ def kmeans_ip_clusters(logs: DataFrame, k: int = 4, seed: int = 42) -> DataFrame
     clients least like any common behaviour (``orderBy(desc).limit(n)`` gives
     a top-n without a global sort).
     """
-    data = _assembled(ip_features(logs))
+    # K-means passes over its input once per iteration: cut the lineage of the
+    # profiles (two shuffles) once, in the cluster's checkpoint folder.
+    data = _assembled(ip_features(logs).checkpoint(eager=True))
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     model = Pipeline(stages=[scaler, KMeans(k=k, seed=seed, featuresCol="features",
                                             predictionCol="cluster")]).fit(data)

@@ -26,8 +26,10 @@ def traffic_trend(logs: DataFrame, seconds: int = 60) -> DataFrame:
     are absent. A future-dated row moves the anchor; ``trend_as_of`` pins it.
     """
     anchor = newest_second(logs)
-    timed = drop_untimed(logs)
-    recent = timed.where(floor_second("time") >= lookback_start(anchor, seconds))
+    start = lookback_start(anchor, seconds)
+    # The window starts on a whole second, so the raw time gives the same test
+    # and can prune Parquet row groups by their min/max statistics.
+    recent = drop_untimed(logs).where(F.col("time") >= start)
     return per_second(recent)
 
 

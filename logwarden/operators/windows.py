@@ -106,8 +106,10 @@ def offender_timeline(logs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     row per (ip, minute) and one per ip, so ordinary traffic is never shuffled
     a second time.
     """
-    detail = blocklist_detail(logs, rules)
-    rows = logs.join(detail.select("ip"), "ip", "left_semi")
+    # The same (ip, rule) frame feeds the semi join and the final join, so
+    # Spark computes the blocklist once and reuses its exchange.
+    detail = blocklist_detail(logs, rules).select("ip", "rule")
+    rows = logs.join(detail, "ip", "left_semi")
     minute = F.when(F.col("time").isNotNull(), floor_minute("time"))
     per_minute = (rows.groupBy("ip", minute.alias("m"))
                   .agg(F.count(F.lit(1)).alias("requests"),
@@ -116,5 +118,5 @@ def offender_timeline(logs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
               .agg(F.sum("requests").alias("requests"),
                    F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
                    F.count("m").alias("active_minutes")))
-    return (per_ip.join(detail.select("ip", "rule"), "ip")
+    return (per_ip.join(detail, "ip")
             .select("ip", "rule", "requests", "first_seen", "last_seen", "active_minutes"))
