@@ -67,3 +67,13 @@ def parse_wire_time(text) -> Column:
     plain = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
     iso = F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
     return F.coalesce(plain, iso)
+
+
+def coerce_time(text) -> Column:
+    """Parse free-form time text; NULL when it cannot be read.
+
+    Tries the wire format (UTC), ISO-8601 with an offset, then Spark's default
+    timestamp parsing.
+    """
+    text = _col(text)
+    return F.coalesce(parse_wire_time(text), F.try_to_timestamp(text))

@@ -76,6 +76,19 @@ def conversion_funnel(logs: DataFrame, stages=DEFAULT_STAGES, rules=DEFAULT_RULE
     return hits.select(F.inline(rows))
 
 
+def align_stages(url_counts: DataFrame, stages: DataFrame) -> DataFrame:
+    """(step, stage, url, count): counts aligned to an ordered stage list.
+
+    Every stage keeps its row; a stage whose url has no count gets NULL. Both
+    inputs are small (a stage list and per-url counts), and the stage list is
+    the preserved side of the join.
+    """
+    counts = url_counts.select("url", F.col("count").alias("_count"))
+    return (stages.select("step", "stage", "url").join(counts, "url", "left")
+            .select("step", "stage", "url", F.col("_count").alias("count"))
+            .orderBy("step"))
+
+
 def page_share(logs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     """(url, count, pct): clean hits per url, as a share of clean rows with a url."""
     counts = (clean_traffic(logs, rules).where(F.col("url").isNotNull())

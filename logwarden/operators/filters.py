@@ -38,3 +38,8 @@ def recent_logs(logs: DataFrame, seconds: int = 60) -> DataFrame:
     """
     anchor = newest_second(logs)
     return logs.where(F.col("time") >= lookback_start(anchor, seconds))
+
+
+def label_columns(df: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Rename result columns for presentation (for example ``{"count": "Requests"}``)."""
+    return df.withColumnsRenamed(names)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwarden.functions.geo import pseudo_geo
+from logwarden.functions.labels import status_label
 from logwarden.functions.metrics import gauge_max, share_pct
 from logwarden.operators.detect import (blocklist_detail, flagged_ips, intruder_ips,
                                         offenders, scraper_ips)
@@ -63,17 +64,22 @@ def threat_map(logs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
             .select("ip", "count", "geo.lat", "geo.lon"))
 
 
-def top_offenders(logs: DataFrame, rules=DEFAULT_RULES, k: int = 100) -> DataFrame:
-    """(rule, rank, ip, count): the k highest counts of each rule, ties by ip.
+def rank_offenders(offenders_df: DataFrame, k: int = 100, by=("rule",)) -> DataFrame:
+    """(…by, rank, ip, count): the k highest counts per group, numbered 1..k, ties by ip.
 
-    ``row_number`` over a rule partition with a ``rank <= k`` filter lets Spark
-    keep only k rows per rule in each task before the shuffle.
+    ``row_number`` over the group with a ``rank <= k`` filter lets Spark keep
+    only k rows per group in each task before the shuffle.
     """
-    w = Window.partitionBy("rule").orderBy(F.col("count").desc(), F.col("ip").asc())
-    return (offenders(logs, rules)
+    w = Window.partitionBy(*by).orderBy(F.col("count").desc(), F.col("ip").asc())
+    return (offenders_df
             .withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= F.lit(k))
-            .select("rule", "rank", "ip", "count"))
+            .select(*by, "rank", "ip", "count"))
+
+
+def top_offenders(logs: DataFrame, rules=DEFAULT_RULES, k: int = 100) -> DataFrame:
+    """(rule, rank, ip, count): the k highest counts of each rule, ties by ip."""
+    return rank_offenders(offenders(logs, rules), k)
 
 
 def intrusion_traffic(logs: DataFrame, rules=INTRUSION_RULES) -> DataFrame:
@@ -112,12 +118,7 @@ def status_distribution(logs: DataFrame, labels: DataFrame | None = None) -> Dat
     counts = (logs.where(F.col("status").isNotNull())
                   .groupBy("status").agg(F.count(F.lit(1)).alias("count")))
     if labels is None:
-        label = F.coalesce(
-            F.try_element_at(F.create_map(*[x for kv in DEFAULT_STATUS_LABELS.items()
-                                            for x in (F.lit(kv[0]), F.lit(kv[1]))]),
-                             F.col("status")),
-            F.col("status").cast("string"))
-        with_label = counts.withColumn("label", label)
+        with_label = counts.withColumn("label", status_label("status", DEFAULT_STATUS_LABELS))
     else:
         with_label = (counts.join(labels.select("status", F.col("label").alias("_label")),
                                   "status", "left")

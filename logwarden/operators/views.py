@@ -8,6 +8,8 @@ aggregation of clean page hits.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +21,21 @@ from logwarden.operators.detect import first_rule, flagged_ips
 from logwarden.rules import DEFAULT_RULES, INTRUSION_RULES
 
 
+@dataclass
+class View:
+    """The tables of one dashboard view and the shared frames cached to build them."""
+
+    tables: dict[str, DataFrame]
+    cached: list[DataFrame] = field(default_factory=list)
+
+    def release(self) -> None:
+        """Drop the shared frames from the cache once the tables are written."""
+        for df in self.cached:
+            df.unpersist()
+
+
 def security_view(logs: DataFrame, rules=DEFAULT_RULES, labels: DataFrame | None = None,
-                  k: int = 100) -> dict[str, DataFrame]:
+                  k: int = 100) -> View:
     """Every table of the security dashboard; the flagged clients are computed once."""
     flagged = flagged_ips(logs, rules).persist()
     names = {r.name for r in rules}
@@ -47,7 +62,7 @@ def security_view(logs: DataFrame, rules=DEFAULT_RULES, labels: DataFrame | None
     offenders = (long.select("ip", "o.rule", "o.count")
                  .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
                  .select("rule", "rank", "ip", "count"))
-    return {
+    return View({
         "kpis": kpis,
         "risk_gauge": gauge,
         "threat_map": threat,
@@ -55,10 +70,10 @@ def security_view(logs: DataFrame, rules=DEFAULT_RULES, labels: DataFrame | None
         "traffic_trend": traffic.traffic_trend(logs),
         "status_distribution": security.status_distribution(logs, labels),
         "attacked_urls": security.attacked_urls(logs, INTRUSION_RULES),
-    }
+    }, [flagged])
 
 
-def business_view(logs: DataFrame, rules=DEFAULT_RULES, stages=DEFAULT_STAGES) -> dict[str, DataFrame]:
+def business_view(logs: DataFrame, rules=DEFAULT_RULES, stages=DEFAULT_STAGES) -> View:
     """KPIs with conversion rate, funnel and page share; page hits come from one aggregation."""
     stages = sorted(stages)
     pages = list(SHOP_PAGES) + [(f"stage_{i}", url) for i, (_, _, url) in enumerate(stages)]
@@ -70,4 +85,5 @@ def business_view(logs: DataFrame, rules=DEFAULT_RULES, stages=DEFAULT_STAGES) -
                  F.lit(url).alias("url"),
                  F.when(F.col(f"stage_{i}") > 0, F.col(f"stage_{i}")).alias("count"))
         for i, (step, stage, url) in enumerate(stages)])))
-    return {"summary": summary, "conversion_funnel": funnel, "page_share": page_share(logs, rules)}
+    return View({"summary": summary, "conversion_funnel": funnel,
+                 "page_share": page_share(logs, rules)}, [hits])

@@ -22,9 +22,12 @@ def security_dashboard_refresh(spark: SparkSession, data_dir: str,
     The row adds the risk band and the published version to the four KPIs.
     """
     out = out or scratch_dir(spark, "security-view")
-    tables = views.security_view(read_access_log(spark, data_dir), read_rules(spark, data_dir),
-                                 read_table(spark, data_dir, "status_labels"))
-    version = publish_tables(spark, tables, out)
+    view = views.security_view(read_access_log(spark, data_dir), read_rules(spark, data_dir),
+                               read_table(spark, data_dir, "status_labels"))
+    try:
+        version = publish_tables(spark, view.tables, out)
+    finally:
+        view.release()
     kpis = read_published(spark, out, "kpis")
     band = read_published(spark, out, "risk_gauge").select("band").collect()[0]["band"]
     return kpis.select("*", F.lit(band).alias("band"), F.lit(version).cast("bigint").alias("version"))
@@ -34,7 +37,10 @@ def business_dashboard_refresh(spark: SparkSession, data_dir: str,
                                out: str | None = None) -> DataFrame:
     """Publish KPIs, funnel and page share together; returns the published KPI row."""
     out = out or scratch_dir(spark, "business-view")
-    tables = views.business_view(read_access_log(spark, data_dir), read_rules(spark, data_dir),
-                                 read_funnel_stages(spark, data_dir))
-    publish_tables(spark, tables, out)
+    view = views.business_view(read_access_log(spark, data_dir), read_rules(spark, data_dir),
+                               read_funnel_stages(spark, data_dir))
+    try:
+        publish_tables(spark, view.tables, out)
+    finally:
+        view.release()
     return read_published(spark, out, "summary")

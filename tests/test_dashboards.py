@@ -11,7 +11,7 @@ from tests.rows import boundary_log
 
 def test_business_view_matches_single_queries(spark):
     logs = boundary_log(spark)
-    view = views.business_view(logs)
+    view = views.business_view(logs).tables
     summary = view["summary"].collect()[0].asDict()
     assert summary == {**business.business_kpis(logs).collect()[0].asDict(), "cvr_pct": 3.12}
     assert view["conversion_funnel"].collect() == business.conversion_funnel(logs).collect()
@@ -19,7 +19,7 @@ def test_business_view_matches_single_queries(spark):
 
 def test_security_view_matches_single_queries(spark):
     logs = boundary_log(spark)
-    view = views.security_view(logs)
+    view = views.security_view(logs).tables
     assert view["kpis"].collect() == security.security_kpis(logs).collect()
     assert view["risk_gauge"].collect() == security.risk_gauge(logs).collect()
     assert sorted(view["top_offenders"].collect()) == sorted(security.top_offenders(logs).collect())
