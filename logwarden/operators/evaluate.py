@@ -66,7 +66,8 @@ def threshold_sweep(logs: DataFrame, labels: DataFrame, status: int = 401,
     every threshold of the (short, fixed) list.
     """
     truth = resolve_labels(labels)
-    peaks = peak_per_ip(logs, status, size)
+    # Only labelled clients are scored, so only their rows are windowed.
+    peaks = peak_per_ip(logs.join(truth.select("ip"), "ip", "left_semi"), status, size)
     scored = (truth.join(peaks, "ip", "left")
               .withColumn("peak", F.coalesce("peak", F.lit(0)))
               .withColumn("threshold", F.explode(F.array(*[F.lit(int(t)).cast("bigint")

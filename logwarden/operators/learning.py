@@ -120,7 +120,9 @@ def attacker_classifier(logs: DataFrame, labels: DataFrame, folds: int = 5,
     truth = resolve_labels(labels)
     # The labelled profiles are reused by every fold: cut the lineage once, in
     # the cluster's checkpoint folder, so a lost executor does not recompute them.
-    data = (ip_features(logs).join(truth, "ip")
+    # Profiles are built only for labelled clients: their rows are picked first.
+    labelled_rows = logs.join(truth.select("ip"), "ip", "left_semi")
+    data = (ip_features(labelled_rows).join(truth, "ip")
             .withColumn("label", F.col("is_attacker").cast("double"))
             .withColumn("fold", _fold("ip", folds))).checkpoint(eager=True)
     scored = []

@@ -22,6 +22,27 @@ def _rule_rows(logs: DataFrame, rules) -> DataFrame:
     return logs.where(F.col("ip").isNotNull() & F.col("status").isin(statuses))
 
 
+def flagged_pairs(logs: DataFrame, rules) -> DataFrame:
+    """(ip, status) pairs whose all-history count exceeds the lowest threshold for that status.
+
+    A window never holds more rows than all history, so only these pairs can
+    exceed a threshold inside a window. The set is small (offenders only);
+    joining with it first keeps ordinary clients out of the window fan-out.
+    """
+    lowest = {}
+    for r in rules:
+        lowest[r.status] = min(r.threshold, lowest.get(r.status, r.threshold))
+    limit = F.lit(None).cast("bigint")
+    for status, threshold in lowest.items():
+        limit = F.when(F.col("status") == F.lit(status), F.lit(threshold)).otherwise(limit)
+    counts = _rule_rows(logs, rules).groupBy("ip", "status").agg(F.count(F.lit(1)).alias("n"))
+    return counts.where(F.col("n") > limit).select("ip", "status")
+
+
+def _candidate_rows(logs: DataFrame, rules) -> DataFrame:
+    return _rule_rows(logs, rules).join(flagged_pairs(logs, rules), ["ip", "status"], "left_semi")
+
+
 def _attach_rules(counts: DataFrame, rules) -> DataFrame:
     """Explode each (…, status, count) row into one row per rule reading that status."""
     return counts.withColumn("r", F.explode(matching_rules(rules, F.col("status"))))
@@ -29,7 +50,7 @@ def _attach_rules(counts: DataFrame, rules) -> DataFrame:
 
 def tumbling_offenders(logs: DataFrame, rules=DEFAULT_RULES, size: int = 60) -> DataFrame:
     """(window_start, window_end, ip, rule, count) over fixed, epoch-aligned windows."""
-    rows = _rule_rows(logs, rules).where(F.col("time").isNotNull())
+    rows = _candidate_rows(logs, rules).where(F.col("time").isNotNull())
     counts = (rows.groupBy(floor_time("time", size).alias("window_start"), "ip", "status")
                   .agg(F.count(F.lit(1)).alias("count")))
     return (_attach_rules(counts, rules)
@@ -50,7 +71,7 @@ def sliding_offenders(logs: DataFrame, rules=DEFAULT_RULES, size: int = 60,
     if size <= 0 or slide <= 0:
         raise ValueError("size and slide must be positive")
     g = math.gcd(size, slide)
-    rows = _rule_rows(logs, rules).where(F.col("time").isNotNull())
+    rows = _candidate_rows(logs, rules).where(F.col("time").isNotNull())
     slot = F.floor(F.unix_micros("time") / F.lit(g * MICROS)).cast("bigint")
     slots = rows.groupBy("ip", "status", slot.alias("slot")).agg(F.count(F.lit(1)).alias("n"))
     s = F.col("slot")
@@ -67,13 +88,15 @@ def sliding_offenders(logs: DataFrame, rules=DEFAULT_RULES, size: int = 60,
                     "ip", F.col("r.rule").alias("rule"), "count"))
 
 
-def peak_counts(logs: DataFrame, rules=DEFAULT_RULES, size: int = 60) -> DataFrame:
+def peak_counts(logs: DataFrame, rules=DEFAULT_RULES, size: int = 60,
+                only_flagged: bool = False) -> DataFrame:
     """(ip, rule, total_count, peak_count) per non-null ip and rule.
 
     total_count covers all rows of the rule's status, timeless ones included;
     peak_count is the busiest fixed window (NULL when no row has a time).
+    ``only_flagged`` limits the work to pairs over a threshold in all history.
     """
-    rows = _rule_rows(logs, rules)
+    rows = _candidate_rows(logs, rules) if only_flagged else _rule_rows(logs, rules)
     bucket = F.when(F.col("time").isNotNull(), floor_time("time", size))
     per_window = rows.groupBy("ip", "status", bucket.alias("w")).agg(F.count(F.lit(1)).alias("n"))
     per_ip = (per_window.groupBy("ip", "status")
@@ -92,7 +115,7 @@ def peak_window_counts(logs: DataFrame, rules=DEFAULT_RULES, size: int = 60) ->
 
 def low_and_slow_ips(logs: DataFrame, rules=DEFAULT_RULES, size: int = 60) -> DataFrame:
     """(ip, rule, count, peak_minute_count): flagged over all history, never in one window."""
-    peaks = peak_counts(logs, rules, size).withColumn(
+    peaks = peak_counts(logs, rules, size, only_flagged=True).withColumn(
         "peak_minute_count", F.coalesce("peak_count", F.lit(0)).cast("bigint"))
     return (peaks.where((F.col("total_count") > F.col("threshold"))
                         & (F.col("peak_minute_count") <= F.col("threshold")))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logwarden.sources.lake import write_bucket
+
 
 def batch_rollups(lake: DataFrame) -> DataFrame:
     """(batch_id, ip, url, status, requests); NULLs form their own groups."""
@@ -27,8 +29,9 @@ def write_rollups(rollups: DataFrame, path: str, batches_per_folder: int = 1) ->
     the folder count stays small; rewriting a range replaces it as a whole.
     """
     group = F.floor(F.col("batch_id") / F.lit(batches_per_folder)).cast("bigint")
+    bucket = write_bucket(["batch_id", "ip", "url", "status"])
     (rollups.withColumn("batch_group", group)
-        .repartition("batch_group")
+        .repartition("batch_group", bucket)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_group")
