@@ -46,3 +46,13 @@ def blocklist_upsert(logs: DataFrame, stored: DataFrame, run_at, rules=DEFAULT_R
         F.when(cur, run_at).otherwise(F.col("s_last")).alias("last_alert_at"),
         F.when(F.coalesce("s_manual", F.lit(False)), F.lit("manual")).otherwise(F.lit("auto"))
          .alias("source"))
+
+
+def store_blocklist(spark, merged: DataFrame, root: str) -> int:
+    """Replace the stored blocklist with ``merged`` in one commit; returns the version.
+
+    The table is written under a new version and committed by a single
+    manifest row, so readers see either the old or the new blocklist.
+    """
+    from logwarden.sources.published import publish_tables
+    return publish_tables(spark, {"blocklist": merged}, root)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logwarden.operators import blocklists, filters, security
 from logwarden.plans.detection import FLAGGED_CTE, INTRUDER_IPS_SQL
+from logwarden.sources.published import read_published
 from logwarden.sources.tables import read_access_log, read_rules, read_table
 
 TOTAL_REQUESTS_SQL = "SELECT count(*) AS total_requests FROM access_log"
@@ -196,14 +197,20 @@ def blocklist_diff(spark: SparkSession, data_dir: str) -> DataFrame:
                                      read_rules(spark, data_dir))
 
 
-def blocklist_upsert(spark: SparkSession, data_dir: str, run_at=None) -> DataFrame:
+def blocklist_upsert(spark: SparkSession, data_dir: str, run_at=None,
+                     store: str | None = None) -> DataFrame:
     """The stored blocklist merged with the current offenders.
 
     ``run_at`` defaults to the lake's latest ingest time, so that a rerun over
-    the same lake gives the same table.
+    the same lake gives the same table. With ``store`` the merged table
+    replaces the published blocklist there in one commit.
     """
     logs = read_access_log(spark, data_dir)
     if run_at is None:
         run_at = logs.select(F.max("ingested_at")).scalar()
-    return blocklists.blocklist_upsert(logs, read_table(spark, data_dir, "blocklist_history"),
-                                       run_at, read_rules(spark, data_dir))
+    merged = blocklists.blocklist_upsert(logs, read_table(spark, data_dir, "blocklist_history"),
+                                         run_at, read_rules(spark, data_dir))
+    if store is None:
+        return merged
+    blocklists.store_blocklist(spark, merged, store)
+    return read_published(spark, store, "blocklist")

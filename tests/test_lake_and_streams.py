@@ -114,3 +114,27 @@ def test_parse_undoes_encode_on_whole_seconds(spark):
     raw = messages(spark, rows)
     back = parse_messages(raw, keep=()).collect()
     assert sorted(map(tuple, back)) == sorted(rows)
+
+
+def test_ingest_writes_batch_rollups(spark, workdir):
+    from logwarden.streaming.rollups import all_history
+    src, lake, ck, roll = (os.path.join(workdir, d) for d in ("src", "lake", "ck", "roll"))
+    messages(spark, sample_rows(40, "a")).coalesce(1).write.parquet(os.path.join(src, "f1"))
+    messages(spark, sample_rows(25, "a"), first_offset=40).coalesce(1).write.parquet(os.path.join(src, "f2"))
+    drain(ingest_to_lake(stream_backlog(spark, src + "/*", max_files_per_trigger=1), lake, ck,
+                         fmt="parquet", available_now=True, rollup_path=roll))
+    rollups = spark.read.parquet(roll)
+    assert sorted(r[0] for r in rollups.select("batch_id").distinct().collect()) == [0, 1]
+    lake_counts = read_ingested_lake(spark, lake, "parquet").groupBy("ip", "url", "status").count()
+    got = {(r["ip"], r["url"], r["status"]): r["requests"] for r in all_history(rollups).collect()}
+    want = {(r["ip"], r["url"], r["status"]): r["count"] for r in lake_counts.collect()}
+    assert got == want
+
+
+def test_blocklist_upsert_store_is_repeatable(spark, data_root, workdir):
+    from logwarden.plans.security import blocklist_upsert
+    data = os.path.join(data_root, "sf0.001")
+    store = os.path.join(workdir, "store")
+    first = sorted(map(tuple, blocklist_upsert(spark, data, store=store).collect()), key=str)
+    second = sorted(map(tuple, blocklist_upsert(spark, data, store=store).collect()), key=str)
+    assert first == second and len(first) > 0
