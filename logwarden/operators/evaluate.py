@@ -25,12 +25,19 @@ def resolve_labels(labels: DataFrame) -> DataFrame:
                   .select("ip", F.col("v.is_attacker").alias("is_attacker")))
 
 
-def _confusion(scored: DataFrame, keys=()) -> DataFrame:
-    """Confusion counts and ratios from (…keys, is_attacker, predicted) rows."""
+def _confusion(scored: DataFrame, keys=(), all_keys: DataFrame | None = None) -> DataFrame:
+    """Confusion counts and ratios from (…keys, is_attacker, predicted) rows.
+
+    ``all_keys`` lists every key that must get a row, even with no population.
+    """
     att, pred = F.col("is_attacker"), F.col("predicted")
     counts = scored.groupBy(*keys).agg(
         F.count_if(att & pred).alias("tp"), F.count_if(~att & pred).alias("fp"),
         F.count_if(~att & ~pred).alias("tn"), F.count_if(att & ~pred).alias("fn"))
+    if all_keys is not None:
+        counts = all_keys.join(counts, list(keys), "left").select(
+            *keys, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                     for c in ("tp", "fp", "tn", "fn")])
     tp, fp, tn, fn = (F.col(c) for c in ("tp", "fp", "tn", "fn"))
     return counts.select(
         *keys, "tp", "fp", "tn", "fn",
@@ -73,7 +80,8 @@ def threshold_sweep(logs: DataFrame, labels: DataFrame, status: int = 401,
               .withColumn("threshold", F.explode(F.array(*[F.lit(int(t)).cast("bigint")
                                                           for t in thresholds])))
               .withColumn("predicted", F.col("peak") > F.col("threshold")))
-    return _confusion(scored, ["threshold"])
+    listed = logs.sparkSession.createDataFrame([(int(t),) for t in thresholds], "threshold bigint")
+    return _confusion(scored, ["threshold"], listed)
 
 
 def optimal_thresholds(logs: DataFrame, labels: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
@@ -100,10 +108,9 @@ def optimal_thresholds(logs: DataFrame, labels: DataFrame, rules=DEFAULT_RULES)
     tallies = (per_rule.groupBy("rule", "count")
                .agg(F.count_if(F.col("is_attacker")).alias("pos"),
                     F.count_if(~F.col("is_attacker")).alias("neg")))
-    # t = 0 is always a candidate, even when no labelled IP has a count of 0.
-    zero = tallies.select("rule").distinct().select(
-        "rule", F.lit(0).cast("bigint").alias("count"),
-        F.lit(0).cast("bigint").alias("pos"), F.lit(0).cast("bigint").alias("neg"))
+    # t = 0 is always a candidate, for every rule, even with no labelled client.
+    zero = logs.sparkSession.createDataFrame(
+        [(r.name, 0, 0, 0) for r in rules], "rule string, count bigint, pos bigint, neg bigint")
     tallies = (tallies.unionByName(zero).groupBy("rule", "count")
                .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))
     upto = Window.partitionBy("rule").orderBy("count").rowsBetween(Window.unboundedPreceding, 0)
