@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwarden.rules import DEFAULT_RULES, INTRUSION_RULES, Rule, rules_array
+from logwarden.rules import DEFAULT_RULES, INTRUSION_RULES, rules_array
 
 
 def _statuses(rules) -> list[int]:
@@ -147,14 +147,3 @@ def ip_profile(logs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     prof = rule_counts(logs, rules, extra_aggs=extra, keep_null_ip=True, all_statuses=True)
     return prof.select("ip", "requests", "ok_200", "auth_401", "notfound_404", "server_5xx",
                        "no_status", *[r.flag_col for r in rules], "is_blocked")
-
-
-def rule_names(rules) -> list[str]:
-    return [r.name for r in rules]
-
-
-__all__ = [
-    "Rule", "status_offenders", "brute_force_ips", "scanner_ips", "scraper_ips",
-    "rule_counts", "flagged_ips", "blocklist", "intruder_ips", "blocklist_detail",
-    "blocked_ip_count", "offenders", "rule_overlap", "ip_profile", "first_rule",
-]

@@ -56,13 +56,6 @@ def rules_from_table(df: DataFrame) -> tuple[Rule, ...]:
     return tuple(sorted(rules, key=lambda r: (r.priority, r.name)))
 
 
-def rule_by_name(rules, name: str) -> Rule:
-    for rule in rules:
-        if rule.name == name:
-            return rule
-    raise KeyError(name)
-
-
 def rules_array(rules) -> Column:
     """The rules as an array literal of structs, for exploding per row or group."""
     return F.array(*[
