@@ -18,11 +18,16 @@ from logwarden.rules import DEFAULT_RULES
 
 
 def resolve_labels(labels: DataFrame) -> DataFrame:
-    """(ip, is_attacker): one resolved verdict per labelled IP."""
-    latest = F.max(F.struct("labelled_at", "is_attacker"))
+    """(ip, is_attacker): one resolved verdict per labelled IP.
+
+    Each label is packed into one number, labelled_at in microseconds times
+    two plus the verdict, so the latest label (and, on a tie, an attacker
+    verdict) is a plain maximum that Spark aggregates by hashing.
+    """
+    packed = F.unix_micros("labelled_at") * F.lit(2) + F.col("is_attacker").cast("long")
     return (labels.where(F.col("is_attacker").isNotNull())
-                  .groupBy("ip").agg(latest.alias("v"))
-                  .select("ip", F.col("v.is_attacker").alias("is_attacker")))
+                  .groupBy("ip").agg(F.max(packed).alias("v"))
+                  .select("ip", (F.pmod(F.col("v"), F.lit(2)) == F.lit(1)).alias("is_attacker")))
 
 
 def _confusion(scored: DataFrame, keys=(), all_keys: DataFrame | None = None) -> DataFrame:
