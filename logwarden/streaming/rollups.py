@@ -46,3 +46,29 @@ def all_history(rollups: DataFrame) -> DataFrame:
     """(ip, url, status, requests) summed over every batch."""
     return rollups.groupBy("ip", "url", "status").agg(
         F.sum("requests").cast("bigint").alias("requests"))
+
+
+def compact_rollups(rollups: DataFrame, upto_batch: int,
+                    snapshot: DataFrame | None = None, snapshot_upto: int = -1) -> DataFrame:
+    """(ip, url, status, requests) summed over every batch up to ``upto_batch``.
+
+    Starts from an earlier ``snapshot`` (covering batches up to
+    ``snapshot_upto``) when there is one, so each compaction reads only the
+    batches added since the last one.
+    """
+    newer = (rollups.where((F.col("batch_id") > F.lit(snapshot_upto))
+                           & (F.col("batch_id") <= F.lit(upto_batch)))
+             .select("ip", "url", "status", "requests"))
+    if snapshot is not None:
+        newer = newer.unionByName(snapshot.select("ip", "url", "status", "requests"))
+    return all_history(newer)
+
+
+def refresh_counts(rollups: DataFrame, snapshot: DataFrame | None = None,
+                   snapshot_upto: int = -1) -> DataFrame:
+    """All-history (ip, url, status) counts: the snapshot plus every later batch."""
+    later = rollups.where(F.col("batch_id") > F.lit(snapshot_upto)).select(
+        "ip", "url", "status", "requests")
+    if snapshot is not None:
+        later = later.unionByName(snapshot.select("ip", "url", "status", "requests"))
+    return all_history(later)
