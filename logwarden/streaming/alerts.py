@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from logwarden.rules import DEFAULT_RULES, matching_rules
-from logwarden.streaming.publish import latest_per_key, read_versions, write_version
+from logwarden.streaming.publish import batch_path, latest_per_key, read_versions, write_version
 from logwarden.streaming.runner import DEFAULT_TRIGGER, with_trigger
 
 ALERT_SCHEMA = "ip string, rule string, hits long, crossed_at timestamp, first_alert boolean"
@@ -134,23 +134,37 @@ def windowed_alert_stream(log_stream: DataFrame, out: str, checkpoint: str, rule
     holds can be reported, so the lookup is limited to recent windows.
     """
     counts = windowed_counts(log_stream, rules, size, lateness)
+    # Driver-side index: batch id -> newest window start it stored. A batch only
+    # compares with the few stored batches whose windows can still repeat; the
+    # index is rebuilt from the stored alerts once after a (re)start.
+    index: dict = {}
+    loaded: dict = {}
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if not loaded:
+            stored = read_versions(spark, out)
+            if stored is not None:
+                for r in (stored.where(F.col("batch_id") < F.lit(batch_id)).groupBy("batch_id")
+                          .agg(F.max("window_start").alias("w")).collect()):
+                    index[int(r["batch_id"])] = r["w"]
+            loaded["done"] = True
         alerts = _over_threshold(batch, rules).persist()
         try:
             earliest = alerts.agg(F.min("window_start")).collect()[0][0]
             if earliest is None:
                 return
-            stored = read_versions(spark, out)
-            if stored is not None:
-                recent = stored.where((F.col("batch_id") < F.lit(batch_id))
-                                      & (F.col("window_start") >= F.lit(earliest)))
-                alerts_new = alerts.join(recent.select("window_start", "ip", "rule"),
-                                         ["window_start", "ip", "rule"], "left_anti")
-            else:
-                alerts_new = alerts
-            write_version(alerts_new, out, batch_id)
+            relevant = [b for b, w in index.items() if b < batch_id and w >= earliest]
+            fresh = alerts
+            if relevant:
+                recent = spark.read.parquet(*[batch_path(out, b) for b in relevant])
+                fresh = alerts.join(recent.select("window_start", "ip", "rule"),
+                                    ["window_start", "ip", "rule"], "left_anti")
+            write_version(fresh, out, batch_id)
+            newest = spark.read.parquet(batch_path(out, batch_id)).agg(
+                F.max("window_start")).collect()[0][0]
+            if newest is not None:
+                index[batch_id] = newest
         finally:
             alerts.unpersist()
 

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logwarden.functions.metrics import safe_pct
 from logwarden.operators.business import SHOP_PAGES
 from logwarden.rules import DEFAULT_RULES
-from logwarden.streaming.publish import latest_version, read_versions, write_version
+from logwarden.streaming.publish import batch_path, latest_version, write_version
 from logwarden.streaming.runner import DEFAULT_TRIGGER, with_trigger
 
 OK = 200
@@ -74,33 +74,42 @@ def live_metrics(log_stream: DataFrame, out: str, checkpoint: str, rules=DEFAULT
     metrics = metric_names(rules, pages)
     page_names = [name for name, _ in pages]
 
+    # The sink runs on the driver: it remembers the batch it published last, so
+    # a normal batch reads its predecessor directly; only the first batch after
+    # a (re)start looks the predecessor up among the published versions.
+    last: dict = {}
+
+    def predecessor(spark: SparkSession, batch_id: int):
+        if last.get("batch") is not None and last["batch"] < batch_id:
+            return last["batch"], last["all"]
+        before = latest_version(spark, f"{out}/totals", before=batch_id)
+        if before is None:
+            return None, {c: 0 for c in counts}
+        return int(before["batch_id"]), {c: int(before[f"all_{c}"]) for c in counts}
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
             glob = batch.where(F.col("kind") == GLOBAL).collect()
-            before = latest_version(spark, f"{out}/totals", before=batch_id)
-            if glob:
-                totals = {c: int(glob[0][c]) for c in counts}
-            elif before is not None:
-                totals = {c: int(before[f"all_{c}"]) for c in counts}
-            else:
-                totals = {c: 0 for c in counts}
+            prev_id, prev_all = predecessor(spark, batch_id)
+            totals = {c: int(glob[0][c]) for c in counts} if glob else dict(prev_all)
             newly = (batch.where((F.col("kind") == PER_IP) & _blocked_condition(rules))
                      .select("ip", *counts))
-            previous = read_versions(spark, f"{out}/blocked")
-            if previous is not None:
-                previous = previous.where(F.col("batch_id") == F.lit(
-                    before["batch_id"] if before is not None else -1)).select("ip", *counts)
-                newly = newly.unionByName(previous)
+            if prev_id is not None:
+                previous = spark.read.parquet(batch_path(f"{out}/blocked", prev_id))
+                newly = newly.unionByName(previous.select("ip", *counts))
             # Counts only grow, so the largest value is the latest one.
             blocked = newly.groupBy("ip").agg(*[F.max(c).alias(c) for c in counts]).persist()
-            write_version(blocked, f"{out}/blocked", batch_id)
-            agg = blocked.agg(
-                *[F.count_if(r.flag()).alias(f"{r.name}_ips") for r in rules],
-                F.count(F.lit(1)).alias("blocked_ips"),
-                *[F.coalesce(F.sum(n), F.lit(0)).alias(f"blocked_{n}") for n in page_names]
-            ).collect()[0]
+            try:
+                write_version(blocked, f"{out}/blocked", batch_id)
+                agg = blocked.agg(
+                    *[F.count_if(r.flag()).alias(f"{r.name}_ips") for r in rules],
+                    F.count(F.lit(1)).alias("blocked_ips"),
+                    *[F.coalesce(F.sum(n), F.lit(0)).alias(f"blocked_{n}") for n in page_names]
+                ).collect()[0]
+            finally:
+                blocked.unpersist()
             row = ([totals["requests"]] + [int(agg[f"{r.name}_ips"]) for r in rules]
                    + [int(agg["blocked_ips"])]
                    + [totals[n] - int(agg[f"blocked_{n}"]) for n in page_names]
@@ -108,7 +117,7 @@ def live_metrics(log_stream: DataFrame, out: str, checkpoint: str, rules=DEFAULT
             names = metrics + [f"all_{c}" for c in counts]
             write_version(spark.createDataFrame([row], ", ".join(f"{m} long" for m in names)),
                           f"{out}/totals", batch_id)
-            blocked.unpersist()
+            last.update(batch=batch_id, all=totals)
         finally:
             batch.unpersist()
 
