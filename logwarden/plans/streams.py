@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.schema import LAKE_SCHEMA
 from logwarden.session import scratch_dir
-from logwarden.sources.tables import read_rules
+from logwarden.sources.tables import read_access_log, read_rules
 from logwarden.streaming import alerts, live_metrics, traffic
 from logwarden.streaming.runner import drain
 
@@ -82,12 +82,18 @@ def live_metrics_stream(spark: SparkSession, data_dir: str, work: str | None = N
 
 
 def alert_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """One alert per client and rule crossing an all-history threshold on the stream."""
+    """One alert per client and rule crossing an all-history threshold on the stream.
+
+    The crossing time comes from the stored log rows of the alerted clients.
+    """
     work = work or scratch_dir(spark, "alerts")
     rules = read_rules(spark, data_dir)
-    drain(alerts.alert_stream(log_stream(spark, data_dir), f"{work}/out", f"{work}/checkpoint",
-                              rules, available_now=True))
-    return alerts.read_alerts(spark, f"{work}/out")
+    out, checkpoint = f"{work}/out", f"{work}/checkpoint"
+    for query in alerts.alert_stream(log_stream(spark, data_dir), out, checkpoint, rules,
+                                     available_now=True, start_blocklist=False):
+        drain(query)
+    drain(alerts.start_blocklist_stream(spark, out, checkpoint, available_now=True))
+    return alerts.read_alerts(spark, out, read_access_log(spark, data_dir), rules)
 
 
 def requests_per_second(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -67,9 +67,16 @@ def crossing_updates(log_stream: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
         "update", GroupStateTimeout.NoTimeout)
 
 
-def alert_stream(log_stream: DataFrame, out: str, checkpoint: str, rules=DEFAULT_RULES,
-                 trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False) -> StreamingQuery:
-    """Alerts to ``out/blocklist`` (each once) and refreshed counts to ``out/alerts``."""
+def crossing_alert_stream(log_stream: DataFrame, out: str, checkpoint: str, rules=DEFAULT_RULES,
+                          trigger: str | None = DEFAULT_TRIGGER,
+                          available_now: bool = False) -> StreamingQuery:
+    """Alerts with their crossing time computed inside the stream (per-key Python state).
+
+    Alerts go to ``out/blocklist`` (each once) and refreshed counts to
+    ``out/alerts``. Use it when the crossing time must be known as the alert
+    fires and the stored rows cannot be read back; ``alert_stream`` is the
+    faster, JVM-only variant.
+    """
     updates = crossing_updates(log_stream, rules)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -86,16 +93,16 @@ def alert_stream(log_stream: DataFrame, out: str, checkpoint: str, rules=DEFAULT
     return with_trigger(writer, trigger, available_now).start()
 
 
-def read_alerts(spark: SparkSession, out: str) -> DataFrame:
-    """(ip, rule, hits, crossed_at): the latest state of every alert."""
+def read_crossing_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """(ip, rule, hits, crossed_at) written by ``crossing_alert_stream``."""
     versions = read_versions(spark, f"{out}/alerts")
     if versions is None:
         return spark.createDataFrame([], "ip string, rule string, hits long, crossed_at timestamp")
     return latest_per_key(versions, ["ip", "rule"], ["hits", "crossed_at"])
 
 
-def read_alert_blocklist(spark: SparkSession, out: str) -> DataFrame:
-    """Stored alerts: one row per (ip, rule), with the batch that raised it."""
+def read_crossing_blocklist(spark: SparkSession, out: str) -> DataFrame:
+    """Alerts stored by ``crossing_alert_stream``: one row per (ip, rule) with its batch."""
     versions = read_versions(spark, f"{out}/blocklist")
     if versions is None:
         return spark.createDataFrame(
@@ -103,6 +110,108 @@ def read_alert_blocklist(spark: SparkSession, out: str) -> DataFrame:
     return versions
 
 
+UPDATE_SCHEMA = "ip string, rule string, hits long, alert_batch long"
+
+
+def _thresholds(rules):
+    return F.create_map(*[x for r in rules for x in (F.lit(r.name), F.lit(r.threshold))])
+
+
+def rule_hit_counts(log_stream: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
+    """Streaming (ip, rule, hits) over all history, in Spark's own aggregate."""
+    rows = _rule_rows(log_stream, rules)
+    return rows.groupBy("ip", F.col("r.rule").alias("rule")).agg(
+        F.count(F.lit(1)).alias("hits"))
+
+
+def alert_stream(log_stream: DataFrame, out: str, checkpoint: str, rules=DEFAULT_RULES,
+                 trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False,
+                 start_blocklist: bool = True) -> list[StreamingQuery]:
+    """Raise one alert per (ip, rule) when its all-history count crosses the threshold.
+
+    Two queries, both kept in the JVM:
+
+    1. counts per (ip, rule) in update mode; each micro-batch publishes the keys
+       over their threshold, with their current hits, to ``out/updates`` (one
+       file per batch, overwritten if the batch is replayed);
+    2. a file stream over those updates, one batch file at a time, de-duplicated
+       by (ip, rule) in Spark's state store and appended with the transactional
+       file sink to ``out/blocklist``: each alert is stored once, from the batch
+       in which the key first crossed, even after restarts and replays.
+
+    With ``available_now`` the caller drains the first query before the second
+    (``start_blocklist=False``, then ``start_blocklist_stream``).
+    """
+    spark = log_stream.sparkSession
+    thresholds = _thresholds(rules)
+    # An empty first file gives the update stream its schema before any alert.
+    spark.createDataFrame([], UPDATE_SCHEMA).coalesce(1).write.mode("append").parquet(
+        batch_path(f"{out}/updates", -1))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        over = (batch.where(F.col("hits") > F.element_at(thresholds, F.col("rule")))
+                .select("ip", "rule", "hits", F.lit(batch_id).cast("long").alias("alert_batch")))
+        write_version(over.coalesce(1), f"{out}/updates", batch_id)
+
+    counts = (rule_hit_counts(log_stream, rules).writeStream.outputMode("update")
+              .foreachBatch(sink).option("checkpointLocation", f"{checkpoint}/counts"))
+    queries = [with_trigger(counts, trigger, available_now).start()]
+    if start_blocklist:
+        queries.append(start_blocklist_stream(spark, out, checkpoint, trigger, available_now))
+    return queries
+
+
+def start_blocklist_stream(spark: SparkSession, out: str, checkpoint: str,
+                           trigger: str | None = DEFAULT_TRIGGER,
+                           available_now: bool = False) -> StreamingQuery:
+    """Second half of ``alert_stream``: store each (ip, rule) alert once."""
+    updates = (spark.readStream.schema(UPDATE_SCHEMA).option("maxFilesPerTrigger", 1)
+               .parquet(f"{out}/updates/*"))
+    firsts = updates.dropDuplicates(["ip", "rule"])
+    writer = (firsts.writeStream.format("parquet").outputMode("append")
+              .option("path", f"{out}/blocklist")
+              .option("checkpointLocation", f"{checkpoint}/blocklist"))
+    return with_trigger(writer, trigger, available_now).start()
+
+
+def crossing_times(rows: DataFrame, keys: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
+    """(ip, rule, crossed_at): the (threshold+1)-th earliest time of each key's rows.
+
+    Only the rows of ``keys`` are read. ``row_number() <= k`` per key lets Spark
+    keep at most k rows per key in each task before the shuffle, so a client
+    with millions of rows costs no more than one with k.
+    """
+    k_max = max(r.threshold for r in rules) + 1
+    timed = (_rule_rows(rows.where(F.col("time").isNotNull()), rules)
+             .select("ip", F.col("r.rule").alias("rule"), "time")
+             .join(keys.select("ip", "rule"), ["ip", "rule"], "left_semi"))
+    w = Window.partitionBy("ip", "rule").orderBy("time")
+    ranked = timed.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= F.lit(k_max))
+    return (ranked.where(F.col("rn") == F.element_at(_thresholds(rules), F.col("rule")) + 1)
+            .select("ip", "rule", F.col("time").alias("crossed_at")))
+
+
+def read_alerts(spark: SparkSession, out: str, rows: DataFrame | None = None,
+                rules=DEFAULT_RULES) -> DataFrame:
+    """(ip, rule, hits, crossed_at): every alert with its latest count.
+
+    ``crossed_at`` is resolved from the stored log ``rows`` when given (NULL
+    otherwise, and when fewer than threshold + 1 rows carry a time).
+    """
+    versions = read_versions(spark, f"{out}/updates")
+    latest = (latest_per_key(versions, ["ip", "rule"], ["hits"]) if versions is not None
+              else spark.createDataFrame([], "ip string, rule string, hits long"))
+    if rows is None:
+        return latest.withColumn("crossed_at", F.lit(None).cast("timestamp"))
+    return latest.join(crossing_times(rows, latest, rules), ["ip", "rule"], "left").select(
+        "ip", "rule", "hits", "crossed_at")
+
+
+def read_alert_blocklist(spark: SparkSession, out: str) -> DataFrame:
+    """Stored alerts: one row per (ip, rule) with the hits and batch of its first alert."""
+    return spark.read.parquet(f"{out}/blocklist")
+
+
 def windowed_counts(log_stream: DataFrame, rules=DEFAULT_RULES, size: int = 60,
                     lateness: str = "2 minutes") -> DataFrame:
     """Streaming (window, ip, status) counts under a watermark on event time."""
