@@ -150,3 +150,13 @@ def test_compacted_rollups_give_the_same_counts(spark, data_root):
     want = sorted(map(tuple, all_history(rollups).collect()), key=str)
     assert sorted(map(tuple, refresh_counts(rollups, snap2, cut2).collect()), key=str) == want
     assert sorted(map(tuple, refresh_counts(rollups).collect()), key=str) == want
+
+
+def test_delivery_check_counts_lost_and_doubled(spark):
+    from logwarden.operators.ingest import delivery_check
+    sent = spark.createDataFrame(sample_rows(5, "d") + [(None, None, None, None, None)], LOG_SCHEMA)
+    stored_rows = sample_rows(5, "d")[1:] + [sample_rows(5, "d")[2]] * 2 + [(None, None, None, None, None)]
+    stored = spark.createDataFrame(stored_rows, LOG_SCHEMA)
+    row = delivery_check(sent, stored).collect()[0]
+    assert (row["sent"], row["stored"], row["lost"], row["doubled"]) == (6, 7, 1, 2)
+    assert abs(row["lost_pct"] - 100 / 6) < 1e-9
