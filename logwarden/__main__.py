@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
-    spark-submit --py-files logwarden.zip -m logwarden conversion_funnel /data/shop \\
+    python -m logwarden conversion_funnel /data/shop --output /results/funnel
+    spark-submit --py-files logwarden.zip logwarden/__main__.py conversion_funnel /data/shop \\
         --output /results/funnel --format parquet
 
 Without ``--output`` the first rows are printed. Jobs are listed with
