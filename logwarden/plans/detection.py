@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logwarden.operators import detect
 from logwarden.sources.tables import read_access_log, read_rules
 
-# Rule counts per (ip, rule) in SQL, shared by several reference queries.
+# Rule counts per (ip, rule) in SQL, shared by several of the SQL statements below.
 FLAGGED_CTE = """
 rule_counts AS (
   SELECT l.ip, r.rule, r.priority, r.threshold, count(*) AS n

@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the same Parquet tables and compare results."""
+"""Run the plain-SQL statement of a job in DuckDB over the same Parquet tables and compare."""
 
 import collections
 import datetime as dt
