@@ -100,12 +100,17 @@ def _fold(ip_col: str, folds: int):
     return F.pmod(F.xxhash64(ip_col), F.lit(folds)).cast("int")
 
 
+# Missing an attacker costs more than a false alarm: attackers weigh double in training.
+ATTACKER_WEIGHT = 2.0
+
+
 def _classifier() -> Pipeline:
     return Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01,
-                           maxIter=100, probabilityCol="prob", rawPredictionCol="rawPrediction"),
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
+                           regParam=0.01, maxIter=100, probabilityCol="prob",
+                           rawPredictionCol="rawPrediction"),
     ])
 
 
@@ -124,6 +129,8 @@ def attacker_classifier(logs: DataFrame, labels: DataFrame, folds: int = 5,
     labelled_rows = logs.join(truth.select("ip"), "ip", "left_semi")
     data = (ip_features(labelled_rows).join(truth, "ip")
             .withColumn("label", F.col("is_attacker").cast("double"))
+            .withColumn("weight", F.when(F.col("is_attacker"), F.lit(ATTACKER_WEIGHT))
+                        .otherwise(F.lit(1.0)))
             .withColumn("fold", _fold("ip", folds))).checkpoint(eager=True)
     scored = []
     for k in range(folds):
