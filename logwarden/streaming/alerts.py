@@ -1,10 +1,15 @@
 """Alerts raised on the stream when a client crosses a rule's threshold.
 
-* ``alert_stream`` - all-history rules. State per (ip, rule) holds the count
-  and the ``threshold + 1`` earliest event times seen so far (a bounded list),
-  so the crossing time is exact even when rows arrive out of order. The first
-  crossing is appended once to the stored blocklist; later batches refresh the
-  alert's count.
+* ``alert_stream`` - all-history rules, kept in the JVM: a streaming count per
+  (ip, rule) publishes the keys over threshold every micro-batch, and a second
+  stream de-duplicates them in Spark's state store so that each alert is
+  appended once to the stored blocklist. The crossing time (the
+  threshold + 1-th earliest event time) is resolved from the stored log rows of
+  the alerted clients when alerts are read, exactly, late rows included.
+* ``crossing_alert_stream`` - the same alerts with the crossing time tracked
+  inside per-key state (``applyInPandasWithState`` keeping the threshold + 1
+  earliest times, a bounded list), for when the time must be known as the
+  alert fires. It costs a Python call per active key and micro-batch.
 * ``windowed_alert_stream`` - per-minute rules with a watermark. Window state
   is dropped once the watermark passes the window, so it stays bounded; an
   alert is stored once, in the batch where the count first exceeds the
