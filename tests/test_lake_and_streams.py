@@ -160,3 +160,13 @@ def test_delivery_check_counts_lost_and_doubled(spark):
     row = delivery_check(sent, stored).collect()[0]
     assert (row["sent"], row["stored"], row["lost"], row["doubled"]) == (6, 7, 1, 2)
     assert abs(row["lost_pct"] - 100 / 6) < 1e-9
+
+
+def test_reads_a_lake_written_with_spark_defaults(spark, workdir):
+    from logwarden.sources.lake import SPARK_DEFAULT_CSV
+    lake = os.path.join(workdir, "plain")
+    rows = [("1.2.3.4", "/a", "GET", 200, dt.datetime(2026, 3, 19, 10, 5, 22)),
+            (None, None, None, None, None)]
+    spark.createDataFrame(rows, LOG_SCHEMA).write.option("header", "true").csv(lake)
+    back = read_lake(spark, lake, "csv", csv_options=SPARK_DEFAULT_CSV).collect()
+    assert sorted(map(tuple, back), key=str) == sorted(rows, key=str)
