@@ -10,7 +10,7 @@ from logwarden.schema import LOG_COLUMNS
 from logwarden.session import scratch_dir
 from logwarden.sources.lake import read_parquet_lake, write_parquet_by_date
 from logwarden.sources.tables import read_access_log
-from logwarden.sources.topic import read_backlog, stream_backlog
+from logwarden.sources.topic import publish_to_backlog, read_backlog, stream_backlog
 from logwarden.streaming import ingest as stream_ingest
 from logwarden.streaming.rollups import all_history, read_rollups, write_rollups
 from logwarden.streaming.rollups import batch_rollups as rollups_of
@@ -160,12 +160,18 @@ def encode_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.encode_logs(read_access_log(spark, data_dir))
 
 
-def replay_lake_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unkeyed messages a replay of the lake sends, one per row.
+def replay_lake_to_topic(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
+    """Publish the lake's rows to a topic, one unkeyed message per row; returns the messages.
 
-    ``logwarden.sources.topic.publish_logs`` sends them to a broker.
+    The messages go to a file topic (``publish_to_backlog``) that the ingest
+    streams can consume; ``publish_logs`` sends the same messages to Kafka.
     """
-    return ingest.encode_logs(read_access_log(spark, data_dir))
+    topic = topic or scratch_dir(spark, "replay-topic")
+    sent = publish_to_backlog(read_access_log(spark, data_dir), topic)
+    messages = spark.read.parquet(topic).select("value")
+    if messages.count() < sent:
+        raise RuntimeError(f"the topic holds fewer than the {sent} messages sent")
+    return messages
 
 
 def union_lake_and_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -170,3 +170,16 @@ def test_reads_a_lake_written_with_spark_defaults(spark, workdir):
     spark.createDataFrame(rows, LOG_SCHEMA).write.option("header", "true").csv(lake)
     back = read_lake(spark, lake, "csv", csv_options=SPARK_DEFAULT_CSV).collect()
     assert sorted(map(tuple, back), key=str) == sorted(rows, key=str)
+
+
+def test_replay_to_a_file_topic_and_ingest_it_again(spark, workdir):
+    from logwarden.sources.topic import publish_to_backlog
+    topic, lake, ck = (os.path.join(workdir, d) for d in ("topic", "lake", "ck"))
+    rows = sample_rows(40, "replay") + [(None, None, None, None, None)]
+    logs = spark.createDataFrame(rows, LOG_SCHEMA).repartition(4)
+    assert publish_to_backlog(logs, topic) == 41
+    offsets = spark.read.parquet(topic).select("partition", "offset").distinct().count()
+    assert offsets == 41
+    drain(ingest_exactly_once(stream_backlog(spark, topic + "/*"), lake, ck, available_now=True))
+    back = read_committed_lake(spark, lake).select(*LOG_COLUMNS).collect()
+    assert sorted(map(tuple, back), key=str) == sorted(rows, key=str)
