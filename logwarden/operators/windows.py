@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logwarden.functions.time import MICROS, floor_minute, floor_time
+from logwarden.functions.time import MICROS, floor_minute, floor_time, utc_date
 from logwarden.operators.detect import blocklist_detail
 from logwarden.rules import DEFAULT_RULES, matching_rules
 
@@ -143,3 +143,28 @@ def offender_timeline(logs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
                    F.count("m").alias("active_minutes")))
     return (per_ip.join(detail, "ip")
             .select("ip", "rule", "requests", "first_seen", "last_seen", "active_minutes"))
+
+
+def crossing_rows(logs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
+    """(ip, rule, crossed_at): when each offender's count first passed its threshold.
+
+    The crossing time is the (threshold + 1)-th earliest timed row of the
+    (ip, rule). Only offending pairs are read, and ``row_number() <= k`` lets
+    Spark keep at most k rows per pair in each task before the shuffle.
+    """
+    k_max = max(r.threshold for r in rules) + 1
+    thresholds = F.create_map(*[x for r in rules for x in (F.lit(r.name), F.lit(r.threshold))])
+    rows = (_candidate_rows(logs, rules).where(F.col("time").isNotNull())
+            .withColumn("r", F.explode(matching_rules(rules, F.col("status"))))
+            .select("ip", F.col("r.rule").alias("rule"), "time"))
+    w = Window.partitionBy("ip", "rule").orderBy("time")
+    ranked = rows.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= F.lit(k_max))
+    return (ranked.where(F.col("rn") == F.element_at(thresholds, F.col("rule")) + 1)
+            .select("ip", "rule", F.col("time").alias("crossed_at")))
+
+
+def new_offenders_per_day(logs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
+    """(day, rule, new_offenders): clients whose count first crossed a threshold that UTC day."""
+    return (crossing_rows(logs, rules)
+            .groupBy(utc_date("crossed_at").alias("day"), "rule")
+            .agg(F.count(F.lit(1)).alias("new_offenders")))

@@ -93,3 +93,23 @@ def low_and_slow_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 def offender_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last request, total and active minutes of each blocked client."""
     return windows.offender_timeline(read_access_log(spark, data_dir), read_rules(spark, data_dir))
+
+
+NEW_OFFENDERS_PER_DAY_SQL = """
+WITH r AS (
+  SELECT l.ip, d.rule, d.threshold, l.time
+  FROM access_log l JOIN detection_rules d ON l.status = d.status
+  WHERE l.ip IS NOT NULL AND l.time IS NOT NULL),
+k AS (
+  SELECT ip, rule, threshold, time,
+         row_number() OVER (PARTITION BY ip, rule ORDER BY time) AS rn
+  FROM r)
+SELECT CAST(time AT TIME ZONE 'UTC' AS DATE) AS day, rule, count(*) AS new_offenders
+FROM k WHERE rn = threshold + 1 GROUP BY 1, 2
+"""
+
+
+def new_offenders_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients whose all-history count first crossed a rule's threshold, per UTC day."""
+    return windows.new_offenders_per_day(read_access_log(spark, data_dir),
+                                         read_rules(spark, data_dir))

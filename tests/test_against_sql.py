@@ -44,6 +44,7 @@ CASES = {
     "peak_window_counts": (windows.peak_window_counts, windows.PEAK_WINDOW_COUNTS_SQL),
     "low_and_slow_ips": (windows.low_and_slow_ips, windows.LOW_AND_SLOW_IPS_SQL),
     "offender_timeline": (windows.offender_timeline, windows.OFFENDER_TIMELINE_SQL),
+    "new_offenders_per_day": (windows.new_offenders_per_day, windows.NEW_OFFENDERS_PER_DAY_SQL),
     "detection_quality": (evaluation.detection_quality, evaluation.DETECTION_QUALITY_SQL),
     "threshold_sweep": (evaluation.threshold_sweep, evaluation.THRESHOLD_SWEEP_SQL),
     "optimal_threshold_search": (evaluation.optimal_threshold_search,
