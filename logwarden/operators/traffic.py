@@ -87,3 +87,28 @@ def daily_traffic_summary(logs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
                  F.sum("server_5xx").alias("server_5xx"),
                  F.coalesce(F.sum(F.when(F.col("blocked"), F.col("requests"))),
                             F.lit(0)).cast("bigint").alias("blocked_requests")))
+
+
+def blocked_traffic_share(logs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
+    """Per UTC day: the share of requests and of successful hits that blocked clients send.
+
+    (day, requests, blocked_requests, blocked_pct, ok_hits, blocked_ok_hits,
+    blocked_ok_pct); blocking uses all history, and percentages are rounded
+    half-to-even to 2 places (0.0 on a day without such rows).
+    """
+    per_ip_day = (drop_untimed(logs)
+                  .groupBy(utc_date("time").alias("day"), "ip")
+                  .agg(F.count(F.lit(1)).alias("requests"),
+                       F.count_if(F.col("status") == F.lit(200)).alias("ok_hits")))
+    blocked = blocklist(logs, rules).withColumn("blocked", F.lit(True))
+    daily = (per_ip_day.join(blocked, "ip", "left").groupBy("day")
+             .agg(F.sum("requests").alias("requests"),
+                  F.coalesce(F.sum(F.when(F.col("blocked"), F.col("requests"))),
+                             F.lit(0)).cast("bigint").alias("blocked_requests"),
+                  F.sum("ok_hits").alias("ok_hits"),
+                  F.coalesce(F.sum(F.when(F.col("blocked"), F.col("ok_hits"))),
+                             F.lit(0)).cast("bigint").alias("blocked_ok_hits")))
+    return daily.select("day", "requests", "blocked_requests",
+                        safe_pct("blocked_requests", "requests").alias("blocked_pct"),
+                        "ok_hits", "blocked_ok_hits",
+                        safe_pct("blocked_ok_hits", "ok_hits").alias("blocked_ok_pct"))

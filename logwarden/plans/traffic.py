@@ -87,3 +87,28 @@ def daily_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-day requests, distinct clients, status classes and blocked clients' requests."""
     return traffic.daily_traffic_summary(read_access_log(spark, data_dir),
                                          read_rules(spark, data_dir))
+
+
+BLOCKED_TRAFFIC_SHARE_SQL = f"""
+WITH {FLAGGED_CTE}, b AS (SELECT DISTINCT ip FROM flagged),
+d AS (
+  SELECT CAST(l.time AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS requests,
+         count(*) FILTER (WHERE b.ip IS NOT NULL) AS blocked_requests,
+         count(*) FILTER (WHERE l.status = 200) AS ok_hits,
+         count(*) FILTER (WHERE l.status = 200 AND b.ip IS NOT NULL) AS blocked_ok_hits
+  FROM access_log l LEFT JOIN b ON b.ip = l.ip
+  WHERE l.time IS NOT NULL GROUP BY 1)
+SELECT day, requests, blocked_requests,
+       CAST(CASE WHEN requests > 0 THEN round_even(blocked_requests * 100.0 / requests, 2)
+                 ELSE 0.0 END AS DOUBLE) AS blocked_pct,
+       ok_hits, blocked_ok_hits,
+       CAST(CASE WHEN ok_hits > 0 THEN round_even(blocked_ok_hits * 100.0 / ok_hits, 2)
+                 ELSE 0.0 END AS DOUBLE) AS blocked_ok_pct
+FROM d
+"""
+
+
+def blocked_traffic_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day, the share of requests and successful hits sent by blocked clients."""
+    return traffic.blocked_traffic_share(read_access_log(spark, data_dir),
+                                         read_rules(spark, data_dir))

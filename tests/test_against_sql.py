@@ -39,6 +39,7 @@ CASES = {
     "recent_logs": (traffic.recent_logs, traffic.RECENT_LOGS_SQL),
     "server_error_rate": (traffic.server_error_rate, traffic.SERVER_ERROR_RATE_SQL),
     "daily_traffic_summary": (traffic.daily_traffic_summary, traffic.DAILY_TRAFFIC_SUMMARY_SQL),
+    "blocked_traffic_share": (traffic.blocked_traffic_share, traffic.BLOCKED_TRAFFIC_SHARE_SQL),
     "tumbling_offenders": (windows.tumbling_offenders, windows.TUMBLING_OFFENDERS_SQL),
     "sliding_offenders": (windows.sliding_offenders, windows.SLIDING_OFFENDERS_SQL),
     "peak_window_counts": (windows.peak_window_counts, windows.PEAK_WINDOW_COUNTS_SQL),
