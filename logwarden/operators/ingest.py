@@ -32,16 +32,21 @@ def validate_messages(raw: DataFrame) -> DataFrame:
 
 
 def check_messages(raw: DataFrame) -> DataFrame:
-    """The messages with their parsed ``_payload`` and a ``reason`` (NULL when valid)."""
-    return raw.select("*", parse_payload("value").alias("_payload")).withColumn(
-        "reason", Payload("_payload").reject_reason())
+    """(partition, offset, value, the five parsed log columns, reason NULL when valid).
+
+    The payload is parsed once; only plain columns leave this step, so the
+    result is cheap to cache and reuse for several outputs.
+    """
+    p = Payload("_payload")
+    parsed = raw.select("partition", "offset", "value", parse_payload("value").alias("_payload"))
+    return parsed.select("partition", "offset", "value", *p.columns(),
+                         p.reject_reason().alias("reason"))
 
 
 def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows parsed to the log schema, rejected messages with their reason)."""
-    p = Payload("_payload")
     checked = check_messages(raw)
-    valid = checked.where(F.col("reason").isNull()).select(*p.columns())
+    valid = checked.where(F.col("reason").isNull()).select(*LOG_COLUMNS)
     rejected = checked.where(F.col("reason").isNotNull()).select(
         "partition", "offset", "value", "reason")
     return valid, rejected
