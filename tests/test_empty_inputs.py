@@ -19,7 +19,8 @@ def empty(spark):
     business.clean_traffic, business.page_share, business.daily_conversion,
     security.top_offenders, security.threat_map, security.attacked_urls, security.scraped_urls,
     security.status_distribution, traffic.traffic_trend, traffic.server_error_rate,
-    traffic.daily_traffic_summary, windows.tumbling_offenders, windows.sliding_offenders,
+    traffic.daily_traffic_summary, traffic.blocked_traffic_share, windows.new_offenders_per_day,
+    windows.tumbling_offenders, windows.sliding_offenders,
     windows.peak_window_counts, windows.low_and_slow_ips, windows.offender_timeline,
     sketches.approx_distinct_ips_per_hour, sketches.approx_top_talkers,
     ingest.late_arrivals, ingest.encode_logs,

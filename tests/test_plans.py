@@ -14,7 +14,8 @@ BATCH_JOBS = [
     security.top_offenders, security.threat_map, security.attacked_urls,
     security.status_distribution, security.blocklist_upsert, traffic.traffic_trend,
     traffic.daily_traffic_summary, windows.sliding_offenders, windows.low_and_slow_ips,
-    windows.offender_timeline, evaluation.detection_quality, evaluation.threshold_sweep,
+    windows.offender_timeline, windows.new_offenders_per_day, traffic.blocked_traffic_share,
+    evaluation.detection_quality, evaluation.threshold_sweep,
 ]
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "CartesianProduct",
