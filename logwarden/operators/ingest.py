@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwarden.functions.codec import Payload, encode_log_value, parse_payload
+from logwarden.functions.codec import decode_messages, encode_log_value
 from logwarden.functions.metrics import share_pct
 from logwarden.functions.time import seconds_between, utc_date
 from logwarden.schema import LOG_COLUMNS
@@ -18,17 +18,14 @@ def parse_messages(raw: DataFrame, keep=("partition", "offset")) -> DataFrame:
     stores them.
     """
     keep = [c for c in keep if c in raw.columns]
-    parsed = raw.select(*keep, parse_payload("value").alias("_payload"))
-    return parsed.select(*keep, *Payload("_payload").columns())
+    return decode_messages(raw, "value", keep)
 
 
 def validate_messages(raw: DataFrame) -> DataFrame:
     """(partition, offset, is_valid, reason) for every message."""
-    p = Payload("_payload")
-    parsed = raw.select("partition", "offset", parse_payload("value").alias("_payload"))
-    return (parsed.select("partition", "offset", p.reject_reason().alias("reason"))
-                  .select("partition", "offset", F.col("reason").isNull().alias("is_valid"),
-                          "reason"))
+    checked = decode_messages(raw, "value", ["partition", "offset"], with_reason=True)
+    return checked.select("partition", "offset", F.col("reason").isNull().alias("is_valid"),
+                          "reason")
 
 
 def check_messages(raw: DataFrame) -> DataFrame:
@@ -37,10 +34,7 @@ def check_messages(raw: DataFrame) -> DataFrame:
     The payload is parsed once; only plain columns leave this step, so the
     result is cheap to cache and reuse for several outputs.
     """
-    p = Payload("_payload")
-    parsed = raw.select("partition", "offset", "value", parse_payload("value").alias("_payload"))
-    return parsed.select("partition", "offset", "value", *p.columns(),
-                         p.reject_reason().alias("reason"))
+    return decode_messages(raw, "value", ["partition", "offset", "value"], with_reason=True)
 
 
 def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
