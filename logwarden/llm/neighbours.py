@@ -85,6 +85,8 @@ def _nearest_in_window(k: int):
     """Per window: the ``k`` nearest vectors of each query, ties to the smaller vec_id."""
     def search(queries: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         out = []
+        # A window at the end of one curve and the start of the next may hold a vector twice.
+        queries, found = queries.drop_duplicates("vec_id"), found.drop_duplicates("vec_id")
         if len(queries) and len(found):
             ids, x, q = found["vec_id"].to_numpy(), np.stack(found["v"]), np.stack(queries["v"])
             for query, one, scores in zip(queries["vec_id"], q, q @ x.T):
