@@ -51,29 +51,36 @@ def seconds_between(start, end) -> Column:
     return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))) / F.lit(float(MICROS))
 
 
-def utc_text(ts, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Format ``ts`` as UTC wall-clock text."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
-    return F.date_format(wall, pattern)
+def utc_text(ts) -> Column:
+    """``ts`` as UTC text, 'yyyy-MM-dd HH:mm:ss', computed from its epoch value.
+
+    No local clock is involved, which would lack or repeat an hour when daylight saving changes.
+    """
+    second = F.pmod(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS)), F.lit(86400))
+    two = lambda number: F.lpad(number.cast("int").cast("string"), 2, "0")
+    clock = F.concat_ws(":", two(F.floor(second / 3600)), two(F.floor(second / 60) % 60), two(second % 60))
+    return F.concat(utc_date(ts).cast("string"), F.lit(" "), clock)
 
 
 def parse_wire_time(text) -> Column:
     """Parse the wire format of a request time.
 
     Accepts 'yyyy-MM-dd HH:mm:ss' (no zone, taken as UTC) or ISO-8601 with a
-    'T', optional fraction and an offset ('Z' or '+07:00'); anything else is NULL.
+    'T', optional fraction and an offset ('Z', '+07:00', '+0700' or '+07'); anything else is NULL.
     """
     text = _col(text)
     plain = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
-    iso = F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
-    return F.coalesce(plain, iso)
+    iso = [F.try_to_timestamp(text, F.lit(f"yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]{offset}"))
+           for offset in ("XXX", "XX", "X")]
+    return F.coalesce(plain, *iso)
 
 
 def coerce_time(text) -> Column:
     """Parse free-form time text; NULL when it cannot be read.
 
     Tries the wire format (UTC), ISO-8601 with an offset, then Spark's default
-    timestamp parsing.
+    timestamp parsing. Text without a zone is UTC, whatever the session's zone.
     """
     text = _col(text)
-    return F.coalesce(parse_wire_time(text), F.try_to_timestamp(text))
+    as_utc = [F.try_to_timestamp(F.concat(text, F.lit(end))) for end in ("Z", " 00:00:00Z")]
+    return F.coalesce(parse_wire_time(text), *as_utc, F.try_to_timestamp(text))

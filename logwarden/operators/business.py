@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from logwarden.functions.metrics import safe_pct, share_pct
 from logwarden.functions.time import utc_date
-from logwarden.operators.detect import blocklist, rule_counts
+from logwarden.operators.detect import blocklist, rule_counts, to_join
 from logwarden.rules import DEFAULT_RULES
 
 SHOP_PAGES = (("home_visits", "/home"), ("product_views", "/products"),
@@ -29,7 +29,7 @@ OK = 200
 def clean_traffic(logs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     """Status-200 rows whose ip is NULL or not blocked, all columns, copies kept."""
     ok = logs.where(F.col("status") == F.lit(OK))
-    return ok.join(blocklist(logs, rules), "ip", "left_anti").select(*logs.columns)
+    return ok.join(to_join(blocklist(logs, rules)), "ip", "left_anti").select(*logs.columns)
 
 
 def clean_page_hits(logs: DataFrame, pages, rules=DEFAULT_RULES) -> DataFrame:
@@ -101,7 +101,7 @@ def daily_conversion(logs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     """Clean page hits and conversion rate per UTC day; blocking uses all history."""
     # The blocklist comes from the whole log, not only from the timed rows.
     ok = logs.where((F.col("status") == F.lit(OK)) & F.col("time").isNotNull())
-    clean = ok.join(blocklist(logs, rules), "ip", "left_anti")
+    clean = ok.join(to_join(blocklist(logs, rules)), "ip", "left_anti")
     day = (clean.groupBy(utc_date("time").alias("day"))
            .agg(*[F.count_if(F.col("url") == F.lit(url)).alias(name) for name, url in SHOP_PAGES]))
     return day.withColumn("cvr_pct", safe_pct("checkouts", "home_visits"))

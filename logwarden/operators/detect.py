@@ -86,6 +86,17 @@ def blocklist(logs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     return flagged_ips(logs, rules).select("ip")
 
 
+def to_join(clients: DataFrame) -> DataFrame:
+    """The same clients, ready to be joined with the log on ``ip``.
+
+    An aggregate joined on its grouping key reuses the aggregate's shuffle, so
+    adaptive execution neither measures that side nor splits a client with very
+    many rows. A key computed anew gives both sides a shuffle for the join:
+    then a small list is broadcast and a hot client is split.
+    """
+    return clients.withColumn("ip", F.concat("ip", F.lit("")))
+
+
 def intruder_ips(logs: DataFrame, rules=INTRUSION_RULES) -> DataFrame:
     """(ip): clients flagged for password guessing or scanning (scrapers left out)."""
     return blocklist(logs, rules)

@@ -9,7 +9,7 @@ from logwarden.functions.geo import pseudo_geo
 from logwarden.functions.labels import status_label
 from logwarden.functions.metrics import gauge_max, share_pct
 from logwarden.operators.detect import (blocklist_detail, flagged_ips, intruder_ips,
-                                        offenders, scraper_ips)
+                                        offenders, scraper_ips, to_join)
 from logwarden.operators.filters import filter_status
 from logwarden.rules import DEFAULT_RULES, INTRUSION_RULES
 
@@ -85,13 +85,13 @@ def top_offenders(logs: DataFrame, rules=DEFAULT_RULES, k: int = 100) -> DataFra
 def intrusion_traffic(logs: DataFrame, rules=INTRUSION_RULES) -> DataFrame:
     """Every 401 or 404 row of an intruding IP, whichever rule flagged it."""
     statuses = sorted({r.status for r in rules})
-    return filter_status(logs, statuses).join(intruder_ips(logs, rules), "ip", "left_semi")
+    return filter_status(logs, statuses).join(to_join(intruder_ips(logs, rules)), "ip", "left_semi")
 
 
 def scraper_traffic(logs: DataFrame, threshold: int = 30) -> DataFrame:
     """Every 200 row of a scraper IP."""
     scrapers = scraper_ips(logs, threshold).select("ip")
-    return filter_status(logs, [200]).join(scrapers, "ip", "left_semi")
+    return filter_status(logs, [200]).join(to_join(scrapers), "ip", "left_semi")
 
 
 def url_counts(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logwarden.functions.metrics import safe_pct
 from logwarden.functions.time import floor_second, floor_time, lookback_start, utc_date
-from logwarden.operators.detect import blocklist
+from logwarden.operators.detect import blocklist, to_join
 from logwarden.operators.filters import drop_untimed, newest_second
 from logwarden.rules import DEFAULT_RULES
 
@@ -77,7 +77,7 @@ def daily_traffic_summary(logs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
                        F.count_if(status.between(200, 299)).alias("ok_2xx"),
                        F.count_if(status.between(400, 499)).alias("client_4xx"),
                        F.count_if(status.between(500, 599)).alias("server_5xx")))
-    blocked = blocklist(logs, rules).withColumn("blocked", F.lit(True))
+    blocked = to_join(blocklist(logs, rules)).withColumn("blocked", F.lit(True))
     joined = per_ip_day.join(blocked, "ip", "left")
     return (joined.groupBy("day")
             .agg(F.sum("requests").alias("requests"),
@@ -100,7 +100,7 @@ def blocked_traffic_share(logs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
                   .groupBy(utc_date("time").alias("day"), "ip")
                   .agg(F.count(F.lit(1)).alias("requests"),
                        F.count_if(F.col("status") == F.lit(200)).alias("ok_hits")))
-    blocked = blocklist(logs, rules).withColumn("blocked", F.lit(True))
+    blocked = to_join(blocklist(logs, rules)).withColumn("blocked", F.lit(True))
     daily = (per_ip_day.join(blocked, "ip", "left").groupBy("day")
              .agg(F.sum("requests").alias("requests"),
                   F.coalesce(F.sum(F.when(F.col("blocked"), F.col("requests"))),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwarden.functions.time import MICROS, floor_minute, floor_time, utc_date
-from logwarden.operators.detect import blocklist_detail
+from logwarden.operators.detect import blocklist_detail, to_join
 from logwarden.rules import DEFAULT_RULES, matching_rules
 
 
@@ -40,7 +40,7 @@ def flagged_pairs(logs: DataFrame, rules) -> DataFrame:
 
 
 def _candidate_rows(logs: DataFrame, rules) -> DataFrame:
-    return _rule_rows(logs, rules).join(flagged_pairs(logs, rules), ["ip", "status"], "left_semi")
+    return _rule_rows(logs, rules).join(to_join(flagged_pairs(logs, rules)), ["ip", "status"], "left_semi")
 
 
 def _attach_rules(counts: DataFrame, rules) -> DataFrame:
@@ -132,7 +132,7 @@ def offender_timeline(logs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     # The same (ip, rule) frame feeds the semi join and the final join, so
     # Spark computes the blocklist once and reuses its exchange.
     detail = blocklist_detail(logs, rules).select("ip", "rule")
-    rows = logs.join(detail, "ip", "left_semi")
+    rows = logs.join(to_join(detail), "ip", "left_semi")
     minute = F.when(F.col("time").isNotNull(), floor_minute("time"))
     per_minute = (rows.groupBy("ip", minute.alias("m"))
                   .agg(F.count(F.lit(1)).alias("requests"),

@@ -9,14 +9,14 @@ from logwarden.operators import ingest
 from logwarden.schema import LOG_COLUMNS
 from logwarden.session import scratch_dir
 from logwarden.sources.lake import read_parquet_lake, write_parquet_by_date
-from logwarden.sources.tables import read_access_log
+from logwarden.sources.tables import read_access_log, stream_path, table_path
 from logwarden.sources.topic import publish_to_backlog, read_backlog, stream_backlog
 from logwarden.streaming import ingest as stream_ingest
 from logwarden.streaming.rollups import all_history, read_rollups, write_rollups
 from logwarden.streaming.rollups import batch_rollups as rollups_of
 from logwarden.streaming.runner import drain
 
-BACKLOG = "raw_messages.parquet"
+BACKLOG = "raw_messages"
 
 # Permissive decoding of each message in SQL: wrong JSON types and unreadable
 # times are NULL, and a payload that is not a JSON object gives five NULLs.
@@ -132,7 +132,7 @@ FROM access_log
 
 
 def _backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_backlog(spark, data_dir, BACKLOG)
+    return read_backlog(spark, table_path(data_dir, BACKLOG))
 
 
 def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +205,7 @@ def ingest_messages_to_lake(spark: SparkSession, data_dir: str, work: str | None
                             fmt: str = "csv") -> DataFrame:
     """Stream the whole topic backlog into a CSV lake and read the lake back."""
     work = work or scratch_dir(spark, "ingest")
-    raw = stream_backlog(spark, data_dir, BACKLOG)
+    raw = stream_backlog(spark, stream_path(data_dir, BACKLOG))
     drain(stream_ingest.ingest_to_lake(raw, f"{work}/lake", f"{work}/checkpoint", fmt=fmt,
                                        available_now=True))
     return stream_ingest.read_ingested_lake(spark, f"{work}/lake", fmt).select(*LOG_COLUMNS)
@@ -214,7 +214,7 @@ def ingest_messages_to_lake(spark: SparkSession, data_dir: str, work: str | None
 def ingest_exactly_once(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Stream the topic backlog through the transactional file sink and read the lake."""
     work = work or scratch_dir(spark, "ingest-once")
-    raw = stream_backlog(spark, data_dir, BACKLOG)
+    raw = stream_backlog(spark, stream_path(data_dir, BACKLOG))
     drain(stream_ingest.ingest_exactly_once(raw, f"{work}/lake", f"{work}/checkpoint",
                                             available_now=True))
     return stream_ingest.read_committed_lake(spark, f"{work}/lake").select(*LOG_COLUMNS)
@@ -249,7 +249,7 @@ def rollup_refresh(spark: SparkSession, data_dir: str, work: str | None = None)
 def validated_ingest(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Stream the backlog through validation; returns the quarantined messages."""
     work = work or scratch_dir(spark, "validated")
-    raw = stream_backlog(spark, data_dir, BACKLOG)
+    raw = stream_backlog(spark, stream_path(data_dir, BACKLOG))
     drain(stream_ingest.ingest_validated(raw, f"{work}/lake", f"{work}/quarantine",
                                          f"{work}/metrics", f"{work}/checkpoint",
                                          available_now=True))

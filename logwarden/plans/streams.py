@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.schema import LAKE_SCHEMA
 from logwarden.session import scratch_dir
-from logwarden.sources.tables import read_access_log, read_rules
+from logwarden.sources.tables import read_access_log, read_rules, stream_path
 from logwarden.streaming import alerts, live_metrics, traffic
 from logwarden.streaming.runner import drain
 
@@ -66,10 +66,10 @@ FROM access_log WHERE time IS NOT NULL GROUP BY 1
 
 def log_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None):
     """The access log of a data folder as a file stream with the lake schema."""
-    reader = spark.readStream.schema(LAKE_SCHEMA).option("pathGlobFilter", "access_log.parquet")
+    reader = spark.readStream.schema(LAKE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(stream_path(data_dir, "access_log"))
 
 
 def live_metrics_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:

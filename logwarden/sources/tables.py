@@ -14,6 +14,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """The table's path for a file stream, whether the table is one file or a folder of files.
+
+    A stream takes a folder or a pattern, not a single file; this pattern matches the table alone.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 

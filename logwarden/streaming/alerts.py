@@ -156,7 +156,8 @@ def alert_stream(log_stream: DataFrame, out: str, checkpoint: str, rules=DEFAULT
     def sink(batch: DataFrame, batch_id: int) -> None:
         over = (batch.where(F.col("hits") > F.element_at(thresholds, F.col("rule")))
                 .select("ip", "rule", "hits", F.lit(batch_id).cast("long").alias("alert_batch")))
-        write_version(over.coalesce(1), f"{out}/updates", batch_id)
+        # A shuffle of the few alerts; coalesce would pull the counting itself into one task.
+        write_version(over.repartition(1), f"{out}/updates", batch_id)
 
     counts = (rule_hit_counts(log_stream, rules).writeStream.outputMode("update")
               .foreachBatch(sink).option("checkpointLocation", f"{checkpoint}/counts"))
