@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,10 +46,27 @@ def _windows(texts: pa.Array, window: int) -> Iterator[tuple]:
         yield data, starts, ends, first + row, place, word, anchor
 
 
+def _bit_set(hashes: DataFrame, filter_bits: int) -> np.ndarray:
+    """The only column of ``hashes`` as a bit set of fixed size: a bit for the low bits of each number."""
+    name = hashes.columns[0]
+    place = F.col(name).bitwiseAND(F.lit((1 << filter_bits) - 1))
+    bits = hashes.select(F.shiftright(place, 6).cast("int").alias("slot"),
+                         F.expr(f"shiftleft(1L, int({name} & 63))").alias("bit")).groupBy("slot").agg(
+        F.bit_or("bit").alias("bits")).toArrow()
+    found = np.zeros(1 << (filter_bits - 6), np.uint64)
+    found[bits["slot"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
+    return found
+
+
+def _in_bit_set(found: np.ndarray, hashes: np.ndarray, filter_bits: int) -> np.ndarray:
+    slot = hashes.view(np.uint64) & np.uint64((1 << filter_bits) - 1)
+    return (found[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+
+
 def _shared_anchors(texts: DataFrame, window: int, filter_bits: int) -> np.ndarray:
-    """A bit set of ``2**filter_bits`` places with a bit for every anchor that occurs more than once.
+    """A bit set of all anchors that occur more than once.
 
-    Its size is fixed. If far more anchors repeat than it has bits, it lets
+    Its size is fixed at ``2**filter_bits`` bits. If far more anchors repeat than it has bits, it lets
     more windows through, and only costs time.
     """
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,13 +76,7 @@ def _shared_anchors(texts: DataFrame, window: int, filter_bits: int) -> np.ndarr
                 yield pa.RecordBatch.from_arrays([pa.array(anchor[new].view(np.int64))], ["anchor"])
 
     repeated = texts.mapInArrow(anchors, "anchor long").groupBy("anchor").count().where("count > 1")
-    place = F.col("anchor").bitwiseAND(F.lit((1 << filter_bits) - 1))
-    bits = repeated.select(F.shiftright(place, 6).cast("int").alias("slot"),
-                           F.expr("shiftleft(1L, int(anchor & 63))").alias("bit")).groupBy("slot").agg(
-        F.bit_or("bit").alias("bits")).toArrow()
-    found = np.zeros(1 << (filter_bits - 6), np.uint64)
-    found[bits["slot"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
-    return found
+    return _bit_set(repeated.select("anchor"), filter_bits)
 
 
 def repeated_windows(docs: DataFrame, window: int = 13, filter_bits: int = 28) -> DataFrame:
@@ -74,14 +86,12 @@ def repeated_windows(docs: DataFrame, window: int = 13, filter_bits: int = 28) -
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     shared = docs.sparkSession.sparkContext.broadcast(_shared_anchors(texts, window, filter_bits))
-    mask = np.uint64((1 << filter_bits) - 1)
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for data, starts, ends, row, place, word, anchor in _windows(batch.column(1), window):
-                slot = anchor & mask
-                keep = (shared.value[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+                keep = _in_bit_set(shared.value, anchor, filter_bits)
                 edge = xxh64(data, starts[word[keep]], ends[word[keep] + window - 1]).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(edge), pa.array(ids[row[keep]]), pa.array(place[keep].astype(np.int32))],
@@ -93,16 +103,24 @@ def repeated_windows(docs: DataFrame, window: int = 13, filter_bits: int = 28) -
     return walked.join(firsts, "edge").where("doc_id > first").select("doc_id", "at")
 
 
-def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 13, filter_bits: int = 28) -> DataFrame:
     """``doc_id, n_words, n_removed, kept``: each text without the words of its repeated windows.
 
     A word goes if any window over it also starts in a document of smaller
     doc_id. ``kept`` holds the other words, one space between them. Null texts
     have no words; texts shorter than a window are kept whole. doc_id must be
-    unique for a document to be cut only by others.
+    unique for a document to be cut only by others. Only texts that may have
+    cuts are shuffled to meet them.
     """
-    cuts = repeated_windows(docs, window).groupBy("doc_id").agg(F.collect_list("at").alias("cuts"))
+    cuts = repeated_windows(docs, window, filter_bits).groupBy("doc_id").agg(
+        F.collect_list("at").alias("cuts")).checkpoint()
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    affected = docs.sparkSession.sparkContext.broadcast(
+        _bit_set(cuts.select(F.xxhash64("doc_id").alias("id")), filter_bits))
+
+    @F.pandas_udf("boolean")
+    def may_have_cuts(ids: pd.Series) -> pd.Series:
+        return pd.Series(_in_bit_set(affected.value, ids.to_numpy(np.int64), filter_bits))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,7 +141,9 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
                 [batch.column(0), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
                  pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
-    return texts.join(cuts, "doc_id", "left").mapInArrow(
+    cut_here = may_have_cuts(F.xxhash64("doc_id"))
+    whole = texts.where(~cut_here).withColumn("cuts", F.lit(None).cast("array<int>"))
+    return texts.where(cut_here).join(cuts, "doc_id", "left").union(whole).mapInArrow(
         cut, "doc_id long, n_words long, n_removed long, kept string")
 
 
