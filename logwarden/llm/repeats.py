@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden.llm.hashing import blocks, single_spaced, xxh64
+from logwarden.llm.hashing import P1, P2, blocks, single_spaced, xxh64
 from logwarden.llm.tables import own_exchange
 from logwarden.sources.tables import read_table
 
@@ -34,6 +34,14 @@ ANCHOR_BITS = np.uint64((1 << 40) - 1)
 PATH_WINDOWS = 64
 
 
+def _runs_of_words(hashes: np.ndarray, k: int) -> np.ndarray:
+    """A hash of every ``k`` neighbouring words from the words' own hashes, so no word is hashed more than once."""
+    runs = hashes[:len(hashes) - k + 1].copy()
+    for shift in range(1, k):
+        runs = runs * P1 + hashes[shift:len(hashes) - k + 1 + shift]
+    return (runs ^ (runs >> np.uint64(32))) * P2
+
+
 def _windows(texts: pa.Array, window: int) -> Iterator[tuple]:
     """Per block of rows: bytes, word starts and ends, and each window's row, place, first word and anchor."""
     for first, end, joined, text_starts in blocks(texts):
@@ -45,11 +53,11 @@ def _windows(texts: pa.Array, window: int) -> Iterator[tuple]:
         if not len(word):
             continue
         k = min(ANCHOR_WORDS, window)
-        runs = xxh64(data, starts[:len(starts) - k + 1], ends[k - 1:])
-        anchor = runs[word]
-        for shift in range(1, window - k + 1):
-            np.minimum(anchor, runs[word + shift], out=anchor)
-        yield data, starts, ends, first + row, place, word, anchor
+        smallest, wide = _runs_of_words(xxh64(data, starts, ends), k), 1
+        while wide < window - k + 1:  # the smallest of so many neighbouring runs, doubled until it spans a window
+            more = min(wide, window - k + 1 - wide)
+            smallest, wide = np.minimum(smallest[:-more], smallest[more:]), wide + more
+        yield data, starts, ends, first + row, place, word, smallest[word]
 
 
 def _anchors(texts: DataFrame, window: int) -> DataFrame:
