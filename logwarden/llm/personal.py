@@ -33,6 +33,8 @@ FIRST_NAMES = {
     ("female", "cyrillic"): ("Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Софья"),
     ("male", "cyrillic"): ("Антон", "Борис", "Виктор", "Иван", "Максим", "Олег", "Павел", "Юрий"),
 }
+# Numbers and addresses keep their length for so many draws.
+SAME_LENGTH_DRAWS = 4
 LETTERS = {"latin": ("bcdfghklmnprstvz", "aeiou"), "cyrillic": ("бвгдзклмнпрст", "аеиоу")}
 
 
@@ -54,15 +56,29 @@ def _same_shape(key: str, value: Column, attempt: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), other), "")
 
 
+def _more(key: str, value: Column, attempt: Column, symbols: str) -> Column:
+    """Three more characters with every attempt, so that no number of entities uses up what can be drawn."""
+    pick = lambda i: F.substr(F.lit(symbols), _draw(key, value, attempt, -i, len(symbols)) + 1, F.lit(1))
+    return F.when(attempt > 0, F.array_join(F.transform(F.sequence(F.lit(1), 3 * attempt), pick), "")).otherwise("")
+
+
 def _email(key: str, value: Column, attempt: Column) -> Column:
-    """A local part of the same shape at a domain that is reserved for examples."""
-    return F.concat(_same_shape(key, F.substring_index(value, "@", 1), attempt), F.lit("@example.org"))
+    """A local part of the same shape, longer after clashes, at a domain that is reserved for examples."""
+    return F.concat(_same_shape(key, F.substring_index(value, "@", 1), attempt),
+                    _more(key, value, attempt, "".join(LETTERS["latin"])), F.lit("@example.org"))
+
+
+def _number(key: str, value: Column, attempt: Column) -> Column:
+    """Other digits in the same places; digits are added only if the places don't suffice for all numbers."""
+    return F.concat(_same_shape(key, value, attempt), _more(key, value, attempt - SAME_LENGTH_DRAWS, "0123456789"))
 
 
 def _address(key: str, value: Column, attempt: Column) -> Column:
-    """An address of the private range 10.0.0.0/8."""
+    """An address of the private range 10.0.0.0/8, or of the IPv6 range for documentation if that one is full."""
     parts = [_draw(key, value, attempt, F.lit(i), 256).cast("string") for i in range(3)]
-    return F.concat_ws(".", F.lit("10"), *parts)
+    groups = [F.lower(F.hex(_draw(key, value, attempt, F.lit(i), 1 << 16))) for i in range(6)]
+    return F.when(attempt < SAME_LENGTH_DRAWS, F.concat_ws(".", F.lit("10"), *parts)).otherwise(
+        F.concat_ws(":", F.lit("2001:db8"), *groups))
 
 
 def _name(key: str, value: Column, attempt: Column) -> Column:
@@ -76,7 +92,8 @@ def _name(key: str, value: Column, attempt: Column) -> Column:
         surname = F.initcap(F.concat(*[F.substr(F.lit(s), draw(i, len(s)) + 1, F.lit(1))
                                        for i, s in enumerate((consonants, vowels) * 3, 1)]))
         gendered = F.when(value.rlike(FEMALE_TITLE), first("female")).otherwise(first("male"))
-        return F.concat_ws(" ", F.get(words, F.lit(0)), F.when(F.size(words) > 2, gendered), surname)
+        return F.concat_ws(" ", F.get(words, F.lit(0)), F.when(F.size(words) > 2, gendered),
+                           F.concat(surname, _more(key, value, attempt, consonants + vowels)))
 
     return F.when(value.rlike(r"\p{IsCyrillic}"), in_script("cyrillic")).otherwise(in_script("latin"))
 
@@ -84,13 +101,14 @@ def _name(key: str, value: Column, attempt: Column) -> Column:
 def _surrogate(key: str, value: Column, attempt: Column) -> Column:
     whole = lambda kind: value.rlike(f"^(?:{PATTERNS[kind]})$")
     return (F.when(whole("email"), _email(key, value, attempt)).when(whole("address"), _address(key, value, attempt))
-            .when(whole("name"), _name(key, value, attempt)).otherwise(_same_shape(key, value, attempt)))
+            .when(whole("name"), _name(key, value, attempt)).otherwise(_number(key, value, attempt)))
 
 
 def surrogates(values: DataFrame, key: str) -> DataFrame:
     """``value, surrogate`` for distinct entities: no surrogate twice, and none that is itself an entity.
 
     Clashes are drawn again, round by round; the smaller value keeps its draw.
+    Later draws are longer, so the rounds end however many entities share a shape.
     """
     drawn = values.select("value", F.lit(0).alias("attempt"))
     while True:
