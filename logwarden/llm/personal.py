@@ -15,12 +15,22 @@ from pyspark.sql import functions as F
 from logwarden.llm.tables import own_exchange
 from logwarden.sources.tables import read_table
 
+# Forms of phone numbers; longer ones stand before those that would match their beginning.
+PHONES = (
+    r"\+\d{1,3}[ .-]?(?:\(0\) ?)?\d{1,2}(?:[ .-]\d{2}){3,4}",  # +33 1 23 45 67 89, +45 12 34 56 78
+    r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3}(?:[ .-]\d{2}){2}",  # +7 912 345-67-89
+    r"\+\d{1,3}[ .-]?(?:\(0\) ?)?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{2,5}",  # +1 (555) 123-4567, +1.555.123.4567
+    r"\(\d{3}\) ?\d{3}[ .-]\d{4}",  # (555) 123-4567
+    r"(?<![\d.,+-])(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?![.-]?\d)",  # 555-123-4567
+    r"(?<![\d.,+-])\(?0\d{1,4}\)?(?: ?/ ?|[ -])\d{3,4}[ -]?\d{2,5}(?![.-]?\d)",  # 030 1234567, 020 7946 0958
+    r"(?<![\d.,+-])0\d(?:[ .-]\d{2}){4}(?![.-]?\d)",  # 01 23 45 67 89
+)
 # In order of precedence: where two kinds could start at one place, the first wins.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.])",
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){3}(?!\d)",
-    "phone": r"\+\d{1,3}[ -]?\(?\d{2,4}\)?[ -]?\d{3,4}[ -]?\d{2,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
+    "phone": rf"(?=[+(\d])(?:{'|'.join(PHONES)})(?!\d)",
     "identity": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "name": r"(?<!\p{L})(?:Mrs?|Ms|Miss|Herr|Frau|Mme|Señora?|Господин|Госпожа)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
 }
