@@ -2,9 +2,11 @@
 
 Every detected entity gets one keyed replacement of its own shape, wherever it
 occurs: digits become digits, letters become letters of the same script and
-case, names keep the gender of their title. Replacements are drawn again until
-no two entities share one and none is an entity of the corpus. So who is who
-stays readable, and nobody is named. Runs on DataFrame expressions only.
+case, names keep the gender of their title. It is drawn for the entity's normal
+form and written the way each mention is, so different spellings of a number,
+an e-mail address or a name still mean the same one. Replacements are drawn
+again until no two entities share one and none is an entity of the corpus. So
+who is who stays readable, and nobody is named. Runs on DataFrame expressions only.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ PATTERNS = {
     "name": r"(?<!\p{L})(?:Mrs?|Ms|Miss|Herr|Frau|Mme|Señora?|Господин|Госпожа)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
 }
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+NAME_FORM = "^(fe)?male "
 FEMALE_TITLE = "^(Mrs|Ms|Miss|Frau|Mme|Señora|Госпожа)"
 # First names by gender (female, male) and script.
 FIRST_NAMES = {
@@ -91,31 +94,67 @@ def _address(key: str, value: Column, attempt: Column) -> Column:
         F.concat_ws(":", F.lit("2001:db8"), *groups))
 
 
-def _name(key: str, value: Column, attempt: Column) -> Column:
-    """The same title, a first name of its gender and script if there was one, and an invented surname."""
-    words, draw = F.split(value, " "), lambda place, size: _draw(key, value, attempt, F.lit(place), size)
-
+def _surname(key: str, value: Column, attempt: Column) -> Column:
+    """An invented surname in the script of the name."""
     def in_script(script: str) -> Column:
-        first = lambda gender: F.get(F.array(*map(F.lit, FIRST_NAMES[gender, script])),
-                                     draw(0, len(FIRST_NAMES[gender, script])))
         consonants, vowels = LETTERS[script]
-        surname = F.initcap(F.concat(*[F.substr(F.lit(s), draw(i, len(s)) + 1, F.lit(1))
-                                       for i, s in enumerate((consonants, vowels) * 3, 1)]))
-        gendered = F.when(value.rlike(FEMALE_TITLE), first("female")).otherwise(first("male"))
-        return F.concat_ws(" ", F.get(words, F.lit(0)), F.when(F.size(words) > 2, gendered),
-                           F.concat(surname, _more(key, value, attempt, consonants + vowels)))
+        letters = [F.substr(F.lit(s), _draw(key, value, attempt, F.lit(i), len(s)) + 1, F.lit(1))
+                   for i, s in enumerate((consonants, vowels) * 3, 1)]
+        return F.concat(F.initcap(F.concat(*letters)), _more(key, value, attempt, consonants + vowels))
 
     return F.when(value.rlike(r"\p{IsCyrillic}"), in_script("cyrillic")).otherwise(in_script("latin"))
 
 
-def _surrogate(key: str, value: Column, attempt: Column) -> Column:
-    whole = lambda kind: value.rlike(f"^(?:{PATTERNS[kind]})$")
-    return (F.when(whole("email"), _email(key, value, attempt)).when(whole("address"), _address(key, value, attempt))
-            .when(whole("name"), _name(key, value, attempt)).otherwise(_number(key, value, attempt)))
+def _first_name(key: str, form: Column) -> Column:
+    """A first name of the gender and script of a name's normal form."""
+    pick = lambda gender, script: F.get(F.array(*map(F.lit, FIRST_NAMES[gender, script])), _draw(
+        key, form, F.lit(0), F.lit(0), len(FIRST_NAMES[gender, script])))
+    gendered = lambda script: F.when(form.startswith("female "), pick("female", script)).otherwise(pick("male", script))
+    return F.when(form.rlike(r"\p{IsCyrillic}"), gendered("cyrillic")).otherwise(gendered("latin"))
+
+
+def _whole(value: Column, kind: str) -> Column:
+    return value.rlike(f"^(?:{PATTERNS[kind]})$")
+
+
+def _normal_form(value: Column) -> Column:
+    """What all spellings of an entity have in common.
+
+    E-mail addresses in lower case, numbers as digits (of North American phone
+    numbers, those after the country code), names as gender and names.
+    """
+    gender = F.when(value.rlike(FEMALE_TITLE), F.lit("female")).otherwise(F.lit("male"))
+    digits = F.regexp_replace(value, r"\D", "")
+    return (F.when(_whole(value, "email"), F.lower(value)).when(_whole(value, "address"), value)
+            .when(_whole(value, "name"), F.concat_ws(" ", gender, F.regexp_replace(value, r"^\S+ ", "")))
+            .when(_whole(value, "phone"), F.regexp_replace(digits, r"^1(?=\d{10}$)", "")).otherwise(digits))
+
+
+def _surrogate(key: str, form: Column, attempt: Column) -> Column:
+    return (F.when(_whole(form, "email"), _email(key, form, attempt))
+            .when(_whole(form, "address"), _address(key, form, attempt))
+            .when(form.rlike(NAME_FORM), _surname(key, form, attempt)).otherwise(_number(key, form, attempt)))
+
+
+def _written_like(key: str, value: Column, form: Column, surrogate: Column) -> Column:
+    """The surrogate of a normal form in the format of one mention."""
+    cased = (F.when(value == F.upper(value), F.upper(surrogate))
+             .when(value.rlike(r"^\p{Lu}"), F.initcap(surrogate)).otherwise(surrogate))
+    words = F.split(value, " ")
+    named = F.concat_ws(" ", F.get(words, F.lit(0)), F.when(F.size(words) > 2, _first_name(key, form)), surrogate)
+    # A country code that the normal form leaves out stays.
+    code = F.when(F.length(F.regexp_replace(value, r"\D", "")) > F.length(form), F.lit("1")).otherwise("")
+    number = F.array_join(F.zip_with(
+        F.split(value, r"\d"), F.split(F.concat(code, surrogate), ""),
+        lambda gap, digit: F.concat(F.coalesce(gap, F.lit("")), F.coalesce(digit, F.lit("")))), "")
+    return (F.when(form.contains("@"), cased).when(form.rlike(NAME_FORM), named)
+            .when(form.contains("."), surrogate).otherwise(number))
 
 
 def surrogates(values: DataFrame, key: str) -> DataFrame:
-    """``value, surrogate`` for distinct entities: no surrogate twice, and none that is itself an entity.
+    """``value, surrogate`` for distinct normal forms: no surrogate twice, and none that is itself an entity.
+
+    That of a name is a surname, so people stay apart where only surnames are given.
 
     Clashes are drawn again, round by round; the smaller value keeps its draw.
     Later draws are longer, so the rounds end however many entities share a shape.
@@ -124,7 +163,8 @@ def surrogates(values: DataFrame, key: str) -> DataFrame:
     while True:
         drawn = drawn.withColumn("surrogate", _surrogate(key, F.col("value"), F.col("attempt"))).checkpoint()
         taken = drawn.groupBy("surrogate").agg(F.min("value").alias("keeper"))
-        real = values.select(F.col("value").alias("surrogate"), F.lit(True).alias("real"))
+        real = values.select(F.when(F.col("value").rlike(NAME_FORM), F.substring_index("value", " ", -1)).otherwise(
+            F.col("value")).alias("surrogate"), F.lit(True).alias("real")).distinct()
         judged = drawn.join(taken, "surrogate").join(real, "surrogate", "left").withColumn(
             "clash", F.col("real").isNotNull() | (F.col("value") != F.col("keeper")))
         if judged.where("clash").isEmpty():
@@ -135,7 +175,9 @@ def surrogates(values: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``doc_id, text, n_entities``: every text with surrogates for its personal data.
 
-    The same key gives the same surrogates for the same corpus. Null texts stay
+    The same key gives the same surrogates for the same corpus. A surname alone
+    means the person of that surname and gender whom the text also names in full,
+    if there is just one. Null texts stay
     null, texts without entities stay as they are, repeated rows are treated alike.
     """
     text = F.col("text").cast("string")
@@ -144,9 +186,18 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         "doc_id", F.split("text", ENTITY, -1).alias("gaps"),
         F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)).alias("values")).withColumn(
         "row", F.xxhash64("doc_id", "gaps", "values")).checkpoint()
-    mentions = holding.select("doc_id", "row", F.explode(F.array_distinct("values")).alias("value")).distinct()
-    found = surrogates(mentions.select("value").distinct().checkpoint(), key)
-    by_text = mentions.join(found, "value").groupBy(own_exchange(F.col("row")).alias("row")).agg(
+    said = holding.select("row", F.explode(F.array_distinct("values")).alias("value")).withColumn(
+        "form", _normal_form(F.col("value")))
+    full = F.when(F.col("form").rlike(r"^(fe)?male \S+ \S"), F.col("form"))
+    mentions = said.groupBy("row", F.regexp_replace("form", r"^((?:fe)?male )\S+ (?=\S)", "$1").alias("short")).agg(
+        F.collect_set(F.struct("value", "form")).alias("said"), F.min(full).alias("one"), F.max(full).alias("other")
+    ).select("row", "short", F.when(F.col("one") == F.col("other"), F.col("one")).alias("person"), F.inline("said")).select(
+        "row", "value", F.when(F.col("form") == F.col("short"), F.coalesce("person", "form")).otherwise(
+            F.col("form")).alias("form")).checkpoint()
+    found = surrogates(mentions.select(F.col("form").alias("value")).distinct().checkpoint(), key)
+    by_text = mentions.join(found.withColumnRenamed("value", "form"), "form").select(
+        "row", "value", _written_like(key, F.col("value"), F.col("form"), F.col("surrogate")).alias("surrogate")).groupBy(
+        own_exchange(F.col("row")).alias("row")).agg(
         F.map_from_entries(F.collect_set(F.struct("value", "surrogate"))).alias("new"))
     parts = F.zip_with("gaps", "values", lambda gap, value: F.concat(
         gap, F.coalesce(F.element_at("new", value), F.lit(""))))
