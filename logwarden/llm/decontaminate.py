@@ -2,49 +2,63 @@
 
 A seed hashes five of six neighbouring words and ignores the one that its mask
 leaves out, so a passage is found although words were replaced. Every hit is
-verified: the item is laid over the document where the seed met, and the share
-of its words that stand at the same places decides. Runs on DataFrame
-expressions only.
+verified: the item is laid over the document where the seed met, and the words
+that stand at the same places are marked. Inserted or missing words shift what
+follows them, so marks of nearby layings count together. A leak is an item that
+is marked for the most part, or a long enough stretch of it that is. Runs on
+DataFrame expressions only.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logwarden.sources.tables import read_table
 
 MASKS = ("111011", "110111")
 SPAN = 6
+# Scripts that put no spaces between words; each of their characters counts as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 # Rows of a broadcast part of the benchmark; a larger benchmark is searched part by part.
 SEEDS_AT_ONCE = 500_000
 
 
 def _normal_words(text: Column) -> Column:
-    """Lower-case runs of letters and digits."""
-    return F.filter(F.split(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    """Lower-case runs of letters and digits, and single characters of scripts without spaces."""
+    text = F.lower(F.coalesce(text.cast("string"), F.lit("")))
+    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
+    return F.filter(F.split(spaced, r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
 def _seeds(df: DataFrame, key: str) -> DataFrame:
-    """``key``, each place ``at`` in the words, and per mask the hash ``seed`` of the words it keeps there."""
+    """``key``, each place ``at`` in the words, and per mask the hash ``seed`` of the words it keeps there.
+
+    Texts too short for a mask have one seed, of all their words.
+    """
     def hashes(at: Column) -> Column:
         return F.struct(at.alias("at"), F.array(*[
             F.xxhash64(F.lit(mask), *[F.get("words", at + k) for k in range(SPAN) if mask[k] == "1"])
             for mask in MASKS]).alias("seeds"))
 
     places = F.transform(F.sequence(F.lit(0), F.size("words") - SPAN), hashes)
-    return df.select(key, F.inline(F.when(F.size("words") >= SPAN, places))).select(
+    whole = F.array(F.struct(F.lit(0).alias("at"), F.array(F.xxhash64(F.lit("whole"), "words")).alias("seeds")))
+    return df.select(key, F.inline(F.when(F.size("words") >= SPAN, places).when(F.size("words") > 0, whole))).select(
         key, "at", F.explode("seeds").alias("seed"))
 
 
-def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.8) -> DataFrame:
-    """``doc_id, item_id, share``: documents that hold at least ``min_share`` of an item's words in place.
+def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.8,
+                       stretch_words: int = 13) -> DataFrame:
+    """``doc_id, item_id, share``: documents that hold an item, or a stretch of ``stretch_words`` of its words.
 
-    One row per pair, with the largest share. Case and punctuation don't count.
-    Null texts have no words; items of fewer than six words are too short to
-    tell a leak from chance and match nothing; repeated rows don't repeat pairs.
+    Of the item or the stretch, at least ``min_share`` of the words must stand in
+    place. One row per pair, with the largest share of the whole item. Case and
+    punctuation don't count. Null texts have no words; items of fewer than six
+    words stand in many texts by chance, so they match only documents that
+    consist of them; repeated rows don't repeat pairs.
     """
     items = benchmark.select("item_id", _normal_words(F.col("text")).alias("words")).distinct()
     texts = docs.select("doc_id", _normal_words(F.col("text")).alias("words"))
@@ -55,10 +69,18 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_share: float =
         places.join(F.broadcast(seeds.where(F.pmod("seed", F.lit(parts)) == part) if parts > 1 else seeds), "seed")
         for part in range(parts)])
     laid = hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("start")).distinct()
-    same = F.size(F.filter(F.sequence(F.lit(0), F.size("item") - 1),
-                           lambda k: F.get("words", F.col("start") + k) == F.get("item", k)))
-    return (laid.join(items.withColumnRenamed("words", "item"), "item_id").join(texts, "doc_id")
-            .select("doc_id", "item_id", (same / F.size("item")).alias("share")).where(F.col("share") >= min_share)
+    along = Window.partitionBy("doc_id", "item_id").orderBy("start")
+    apart = F.coalesce(F.col("start") - F.lag("start").over(along) > stretch_words, F.lit(False)).cast("int")
+    laid = laid.withColumn("apart", apart).withColumn("passage", F.sum("apart").over(along))
+    same = F.filter(F.sequence(F.lit(0), F.size("item") - 1),
+                    lambda k: F.get("words", F.col("start") + k) == F.get("item", k))
+    marked = (laid.join(items.withColumnRenamed("words", "item"), "item_id").join(texts, "doc_id")
+              .select("doc_id", "item_id", "passage", F.size("item").alias("size"), F.explode(same).alias("place"))
+              .groupBy("doc_id", "item_id", "passage", "size").agg(F.array_sort(F.collect_set("place")).alias("places")))
+    enough = math.ceil(min_share * stretch_words)
+    stretch = F.exists(F.transform("places", lambda p, i: F.get("places", i + enough - 1) - p < stretch_words),
+                       lambda close: F.coalesce(close, F.lit(False)))
+    return (marked.withColumn("share", F.size("places") / F.col("size")).where((F.col("share") >= min_share) | stretch)
             .groupBy("doc_id", "item_id").agg(F.max("share").alias("share")))
 
 

@@ -100,3 +100,16 @@ def test_benchmark_leaks_survive_replaced_words(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == want and len(found) == len(want)
     assert decontaminate.without_benchmark(_docs(spark, docs), benchmark).count() == len(docs) - len(want)
     assert decontaminate.without_benchmark(_docs(spark, docs), benchmark.limit(0)).count() == len(docs)
+
+
+def test_benchmark_leaks_in_part_shifted_or_short(spark):
+    items = [" ".join(f"q{i}x{j}" for j in range(n)) for i, n in enumerate((60, 16))] + [
+        "日本の首都はどこですか", "Name the capital"]
+    long, short = items[0].split(), items[1].split()
+    filler = " ".join(WORDS)
+    docs = [" ".join([filler, *long[20:50], filler]), " ".join([filler, *short[:8], "very", *short[8:], filler]),
+            "質問：日本の首都はどこですか？東京です", "name the capital!", "They name the capital of it",
+            " ".join([filler, *long[20:30], filler])]  # the last two hold too little
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontaminate.benchmark_overlaps(_docs(spark, docs), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"], r["share"]) for r in found} == {(0, 0, 0.5), (1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0)}
