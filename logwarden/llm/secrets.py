@@ -28,7 +28,15 @@ TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 # Character classes: pattern of the whole token, and the bits per character from which a window is a secret.
 # Tokens of one kind of character alone, such as words and numbers, are in no class.
-CLASSES = [(r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0), (r"(?=.*[0-9].*[0-9])(?=.*[a-z])(?=.*[A-Z])", 3.85)]
+# Keys in one case stand in one piece, unlike paths and names with dashes. Random letters of both cases change their
+# case far more often than names such as getElementById.
+CLASSES = [
+    (r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0),
+    (r"(?=.*[0-9].*[0-9])(?=.*[a-z])(?=.*[A-Z])", 3.85),
+    (r"^[^A-Z]*?(?<![a-z0-9])(?=[a-z]*[0-9][a-z]*[0-9])(?=[0-9]*[a-z])[a-z0-9]{20}[^A-Z]*$", 3.4),
+    (r"^[^a-z]*?(?<![A-Z0-9])(?=[A-Z]*[0-9])(?=[0-9]*[A-Z])[A-Z0-9]{20}[^a-z]*$", 3.3),
+    (r"(?=[A-Za-z0-9]{20})(?=(?:[a-z0-9]{0,6}[A-Z]){7})(?=(?:[A-Z0-9]{0,6}[a-z]){7})", 3.6),
+]
 # Tokens that look random but aren't secret: UUIDs, subresource-integrity digests, documentation examples.
 ALLOWED = [r"^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$", r"^sha(256|384|512)-", r"(?i)example|placeholder|dummy"]
 
