@@ -1,6 +1,9 @@
-"""Nearest neighbours by inner product over shifted space-filling curves.
+"""Nearest neighbours by inner product: exact, or faster over shifted space-filling curves.
 
-Each curve projects the vectors to a few random directions, shifts them, and
+The exact search holds a block of queries against all vectors, and each task
+keeps the best of what it has seen. Its work grows with queries times vectors.
+
+The curves suit vectors that form clusters. Each curve projects the vectors to a few random directions, shifts them, and
 orders them along a Hilbert curve. Spark range-partitions each order, so a
 partition is a window of neighbouring keys. A query looks into the window of
 its own key and the two beside it, on every curve; what it meets is ranked by
@@ -10,17 +13,23 @@ the exact inner product, and the finds of all curves are merged.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logwarden.llm.tables import own_exchange
 from logwarden.sources.tables import read_table
 
 DIRECTIONS = 6
 BITS = 8
+# Distinct query vectors that are broadcast together, and those of them that are scored at once.
+QUERIES_AT_ONCE = 32_768
+SCORED_AT_ONCE = 512
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -61,6 +70,68 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return good.where(F.size("v") == size)
 
 
+def _without_copies(usable: DataFrame, most: int) -> DataFrame:
+    """Of equal vectors, the ``most`` of smallest vec_id."""
+    same = Window.partitionBy("v").orderBy("vec_id")
+    return usable.distinct().withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= most).drop("copy")
+
+
+def _best_of_all(most: int, asked: Broadcast):
+    """Per task: the ``most`` nearest vectors of each broadcast query, ties to the smaller vec_id."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, queries = asked.value
+        floor = np.full(len(queries), -np.inf)
+        best = {first: (np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0))
+                for first in range(0, len(queries), SCORED_AT_ONCE)}
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            ids, x = batch.column(0).to_numpy(), batch.column(1).flatten().to_numpy().reshape(batch.num_rows, -1)
+            for first, (row, found, score) in best.items():
+                q, least = queries[first:first + SCORED_AT_ONCE], floor[first:first + SCORED_AT_ONCE]
+                scores, bound = q @ x.T, least
+                if len(x) > most and np.isinf(least).any():
+                    bound = np.maximum(least, np.partition(scores, -most, axis=1)[:, -most])
+                slack = np.where(np.isinf(bound), 0, 1e-9 * (1 + np.abs(bound)))
+                near, column = np.nonzero(scores >= (bound - slack)[:, None])
+                exact = (q[near] * x[column]).sum(1)  # the same sum for equal vectors, wherever they stand
+                row, found, score = (np.concatenate(pair) for pair in (
+                    (row, near), (found, ids[column]), (score, exact)))
+                order = np.lexsort((found, -score, row))
+                row, found, score = row[order], found[order], score[order]
+                place = np.arange(len(row)) - np.searchsorted(row, row)
+                least[row[place == most - 1]] = score[place == most - 1]
+                best[first] = tuple(part[place < most] for part in (row, found, score))
+        for first, (row, found, score) in best.items():
+            yield pa.RecordBatch.from_arrays([pa.array(names[first + row]), pa.array(found), pa.array(score)],
+                                             ["vector", "vec_id", "score"])
+    return search
+
+
+def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
+    """``query_id, rank, vec_id, score``: the ``k`` nearest of ``vectors`` for each row of ``queries``.
+
+    Both hold ``vec_id, embedding``. Nearness, ties and vectors that take no part
+    are as in ``nearest_neighbours``. Equal queries are searched once.
+    """
+    kept = _without_copies(_usable(vectors), k + 1).checkpoint()
+    asked = _usable(queries).distinct().withColumn("vector", F.xxhash64("v"))
+    once = asked.dropDuplicates(["vector"]).select("vector", "v").checkpoint()
+    parts, found = -(-once.count() // QUERIES_AT_ONCE) or 1, []
+    for part in range(parts):
+        block = once.where(F.pmod("vector", F.lit(parts)) == part).toArrow().combine_chunks()
+        matrix = np.array(block["v"].combine_chunks().flatten()).reshape(max(1, len(block)), -1)[:len(block)]
+        sent = vectors.sparkSession.sparkContext.broadcast((block["vector"].to_numpy(), matrix))
+        found.append(kept.mapInArrow(_best_of_all(k + 1, sent), "vector long, vec_id long, score double"))
+    nearest = Window.partitionBy("vector").orderBy(F.desc("score"), "vec_id")
+    best = reduce(DataFrame.union, found).withColumn("place", F.row_number().over(nearest)).where(
+        F.col("place") <= k + 1).withColumn("vector", own_exchange(F.col("vector")))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return asked.select(F.col("vec_id").alias("query_id"), own_exchange(F.col("vector")).alias("vector")).join(
+        best, "vector").where("query_id != vec_id").withColumn("rank", F.row_number().over(order)).where(
+        F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
 def _along_curves(vectors: DataFrame, curves: int, seed: int) -> DataFrame:
     """A row ``curve, key, vec_id, v`` for every vector and curve."""
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,9 +183,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, curv
     among the nearest, so only those are indexed. ``window_rows`` sets how much
     a query sees: recall grows with its share of the data.
     """
-    usable = _usable(vectors)
-    same = Window.partitionBy("v").orderBy("vec_id")
-    kept = usable.distinct().withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1).drop("copy")
+    kept = _without_copies(_usable(vectors), k + 1)
     asked = _usable(queries).distinct().select(F.col("vec_id"), "v")
     along = _along_curves(kept, curves, seed).withColumn("query", F.lit(False)).union(
         _along_curves(asked, curves, seed).withColumn("query", F.lit(True)))
@@ -133,4 +202,4 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, curv
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth row of ``embeddings``, among all others."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+    return exact_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
