@@ -22,7 +22,8 @@ from logwarden.sources.tables import read_table
 MASKS = ("111011", "110111")
 SPAN = 6
 # Scripts that put no spaces between words; each of their characters counts as a word.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese, as ranges, which match faster than script names.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 # Rows of a broadcast part of the benchmark; a larger benchmark is searched part by part.
 SEEDS_AT_ONCE = 500_000
 
