@@ -24,6 +24,7 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "entropy"]
 WINDOW = 20
+BLOCK = 64
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 # Character classes: pattern of the whole token, and the bits per character from which a window is a secret.
@@ -46,21 +47,38 @@ def _span(kind: str, start: Column, end: Column) -> Column:
                     end.cast("int").alias("end"))
 
 
+def _let(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _before(values: Column, merge) -> Column:
+    """For each of some integers the merged ones before it, 0 for the first; in blocks, so work grows with their number."""
+    def running(v: Column) -> Column:
+        fold = lambda start, n: F.aggregate(F.slice(v, start + 1, n), F.lit(0), merge)
+        blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(v) / BLOCK).cast("int")), lambda b: fold(b * BLOCK, BLOCK))
+        firsts = F.aggregate(blocks, F.array(F.lit(0)),
+                             lambda done, x: F.concat(done, F.array(merge(F.element_at(done, -1), x))))
+        return _let(firsts, lambda f: F.transform(v, lambda _, i: merge(
+            F.get(f, F.floor(i / BLOCK).cast("int")), fold(i - i % BLOCK, i % BLOCK))))
+
+    return _let(values, running)
+
+
 def _matches(text: Column, pattern: str, group: int) -> Column:
     """Start, whole match and group of every match: the lengths of what lies between give the places."""
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("all"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("part"))
-    empty = F.array().cast("array<struct<start:int,all:string,part:string>>")
+    size = lambda x: F.length(x["gap"]) + F.coalesce(F.length(x["all"]), F.lit(0))
 
-    def add(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["gap"])
-        found = F.struct(start.alias("start"), x["all"].alias("all"), x["part"].alias("part"))
-        return F.struct((start + F.coalesce(F.length(x["all"]), F.lit(0))).alias("at"),
-                        F.when(x["all"].isNull(), state["found"]).otherwise(
-                            F.concat(state["found"], F.array(found))).alias("found"))
+    def placed(p: Column) -> Column:
+        starts = _before(F.transform(p, size), lambda a, b: a + b)
+        found = F.transform(F.arrays_zip(p.alias("p"), starts.alias("at")), lambda x: F.struct(
+            (x["at"] + F.length(x["p"]["gap"])).alias("start"), x["p"]["all"].alias("all"), x["p"]["part"].alias("part")))
+        return F.filter(found, lambda m: m["all"].isNotNull())
 
-    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), empty.alias("found")), add, lambda s: s["found"])
+    return _let(parts, placed)
 
 
 def _pattern_spans(text: Column, kind: str) -> Column:
@@ -128,15 +146,15 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 
     ``n_chars``, where the documents have it, follows the new text. Null texts stay null.
     """
-    def cut(state: Column, s: Column) -> Column:
-        gap = F.substring(F.col("text"), state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
-                        F.when(s["start"] < state["at"], state["out"]).otherwise(
-                            F.concat(state["out"], gap, F.lit(mark))).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate(F.col("__spans"), start, cut,
-                        lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
+    def masked(spans: Column) -> Column:
+        ends = _before(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+        pieces = F.transform(F.arrays_zip(spans.alias("span"), ends.alias("end")), lambda x: F.when(
+            x["span"]["start"] >= x["end"], F.concat(F.substring(
+                F.col("text"), x["end"] + 1, x["span"]["start"] - x["end"]), F.lit(mark))).otherwise(F.lit("")))
+        last = F.array_max(F.transform(spans, lambda s: s["end"]))
+        return F.concat(F.array_join(pieces, ""), F.substring(F.col("text"), last + 1, F.length("text")))
+
+    clean = _let(F.col("__spans"), masked)
     found = docs.withColumn("__spans", secret_spans(docs["text"]))
     out = found.withColumn("text", F.when(F.size("__spans") > 0, clean).otherwise(F.col("text"))).drop("__spans")
     if "n_chars" in docs.columns:
@@ -148,8 +166,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts per pattern, a digest of the pattern spans, and all spans."""
     docs = read_table(spark, data_dir, "documents")
     found = docs.select("doc_id", secret_spans(docs["text"]).alias("found"))
-    counts = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for k, kind in enumerate(PATTERNS)]
+    of_kind = lambda k: F.size(F.filter("found", lambda s: s["kind"] == k)).cast("long")
+    counts = [of_kind(k).alias(f"n_{kind}") for k, kind in enumerate(PATTERNS)]
     base = F.filter("found", lambda s: s["kind"] < len(PATTERNS))
     return found.select("doc_id", *counts, F.sha2(spans_as_text(base), 256).alias("base_sha256"),
                         spans_as_text(F.col("found")).alias("spans"))
