@@ -13,7 +13,8 @@ def _col(c) -> Column:
 def safe_pct(num, den, places: int = 2) -> Column:
     """num / den x 100 rounded half-to-even; 0.0 when den is 0 or NULL."""
     num, den = _col(num), _col(den)
-    pct = F.bround(num.cast("double") / den.cast("double") * F.lit(100.0), places)
+    # Multiplied first: 46 of 320 is 14.375 exactly, but 46 / 320 is not 0.14375 exactly.
+    pct = F.bround(num.cast("double") * F.lit(100.0) / den.cast("double"), places)
     return F.when(den > 0, pct).otherwise(F.lit(0.0))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from logwarden.functions.metrics import safe_pct, share_pct
 from logwarden.functions.time import utc_date
 from logwarden.operators.detect import blocklist, rule_counts, to_join
+from logwarden.operators.windows import detection_times
 from logwarden.rules import DEFAULT_RULES
 
 SHOP_PAGES = (("home_visits", "/home"), ("product_views", "/products"),
@@ -105,3 +106,29 @@ def daily_conversion(logs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     day = (clean.groupBy(utc_date("time").alias("day"))
            .agg(*[F.count_if(F.col("url") == F.lit(url)).alias(name) for name, url in SHOP_PAGES]))
     return day.withColumn("cvr_pct", safe_pct("checkouts", "home_visits"))
+
+
+def conversion_restatement(logs: DataFrame, rules=DEFAULT_RULES, entry: str = "/home",
+                           goal: str = "/checkout") -> DataFrame:
+    """Each UTC day's conversion as known when the day ended (``first_…``) and as known now (``current_…``).
+
+    (day, first_visits, first_sales, first_cvr_pct, current_visits,
+    current_sales, current_cvr_pct) for every day with successful requests.
+    The first figures leave out rows stored after the day and clients whose
+    rows gave reason to block them only later. One pass finds when each client
+    was detected, which answers for all days at once.
+    """
+    detected = to_join(detection_times(logs, rules).select("ip", "detected_at"))
+    ok = logs.where((F.col("status") == F.lit(OK)) & F.col("time").isNotNull()).select("ip", "url", "time", "ingested_at")
+    day = utc_date("time")
+    midnight = F.timestamp_seconds((F.unix_date(day) + F.lit(1)).cast("bigint") * F.lit(86400))
+    rows = ok.join(detected, "ip", "left").withColumns({"day": day, "midnight": midnight})
+    now = F.col("detected_at").isNull()
+    then = (F.col("ingested_at") < F.col("midnight")) & (now | (F.col("detected_at") >= F.col("midnight")))
+    hits = lambda known, url: F.count_if(known & (F.col("url") == F.lit(url)))
+    days = rows.groupBy("day").agg(
+        hits(then, entry).alias("first_visits"), hits(then, goal).alias("first_sales"),
+        hits(now, entry).alias("current_visits"), hits(now, goal).alias("current_sales"))
+    return days.select("day", "first_visits", "first_sales", safe_pct("first_sales", "first_visits").alias("first_cvr_pct"),
+                       "current_visits", "current_sales",
+                       safe_pct("current_sales", "current_visits").alias("current_cvr_pct"))

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from logwarden.rules import DEFAULT_RULES, INTRUSION_RULES, rules_array
 
+# Most clients, and most text in their addresses, that are sent to every executor for a join.
+MAX_BROADCAST_ROWS, MAX_BROADCAST_BYTES = 500_000, 32 << 20
+
 
 def _statuses(rules) -> list[int]:
     return sorted({r.status for r in rules})
@@ -89,12 +92,18 @@ def blocklist(logs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
 def to_join(clients: DataFrame) -> DataFrame:
     """The same clients, ready to be joined with the log on ``ip``.
 
-    An aggregate joined on its grouping key reuses the aggregate's shuffle, so
-    adaptive execution neither measures that side nor splits a client with very
-    many rows. A key computed anew gives both sides a shuffle for the join:
-    then a small list is broadcast and a hot client is split.
+    They are stored and measured first. A list within
+    ``MAX_BROADCAST_ROWS`` and ``MAX_BROADCAST_BYTES`` is broadcast, so the log is filtered where it is
+    read, without a shuffle. For a longer list both sides shuffle, and adaptive
+    execution splits a client with very many rows. It can't do so if the join
+    reuses the shuffle of the aggregate that found the clients, so the key is
+    computed anew.
     """
-    return clients.withColumn("ip", F.concat("ip", F.lit("")))
+    stored = clients.checkpoint()
+    rows, size = stored.agg(F.count(F.lit(1)), F.sum(F.octet_length("ip"))).first()
+    if rows <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES:
+        return F.broadcast(stored)
+    return stored.withColumn("ip", F.concat("ip", F.lit("")))
 
 
 def intruder_ips(logs: DataFrame, rules=INTRUSION_RULES) -> DataFrame:

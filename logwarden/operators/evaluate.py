@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwarden.functions.metrics import ratio
-from logwarden.operators.detect import blocklist
+from logwarden.operators.detect import blocklist, to_join
 from logwarden.functions.time import floor_time
 from logwarden.rules import DEFAULT_RULES
 
@@ -79,7 +79,7 @@ def threshold_sweep(logs: DataFrame, labels: DataFrame, status: int = 401,
     """
     truth = resolve_labels(labels)
     # Only labelled clients are scored, so only their rows are windowed.
-    peaks = peak_per_ip(logs.join(truth.select("ip"), "ip", "left_semi"), status, size)
+    peaks = peak_per_ip(logs.join(to_join(truth.select("ip")), "ip", "left_semi"), status, size)
     scored = (truth.join(peaks, "ip", "left")
               .withColumn("peak", F.coalesce("peak", F.lit(0)))
               .withColumn("threshold", F.explode(F.array(*[F.lit(int(t)).cast("bigint")
@@ -101,7 +101,7 @@ def optimal_thresholds(logs: DataFrame, labels: DataFrame, rules=DEFAULT_RULES)
     truth = resolve_labels(labels)
     statuses = sorted({r.status for r in rules})
     counts = (logs.where(F.col("ip").isNotNull() & F.col("status").isin(statuses))
-                  .join(truth.select("ip"), "ip", "left_semi")
+                  .join(to_join(truth.select("ip")), "ip", "left_semi")
                   .groupBy("ip", "status").agg(F.count(F.lit(1)).alias("count")))
     rule_structs = F.array(*[F.struct(F.lit(r.name).alias("rule"), F.lit(r.status).alias("status"))
                              for r in rules])

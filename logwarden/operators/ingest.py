@@ -11,14 +11,14 @@ from logwarden.functions.time import seconds_between, utc_date
 from logwarden.schema import LOG_COLUMNS
 
 
-def parse_messages(raw: DataFrame, keep=("partition", "offset")) -> DataFrame:
-    """One access-log row per message: ``keep`` columns plus the five log columns.
+def parse_messages(raw: DataFrame, keep=("partition", "offset"), extra=()) -> DataFrame:
+    """One access-log row per message: ``keep`` columns, the five log columns and ``extra`` text fields.
 
     Bad records are kept as rows of NULLs, exactly as a permissive ingest
     stores them.
     """
     keep = [c for c in keep if c in raw.columns]
-    return decode_messages(raw, "value", keep)
+    return decode_messages(raw, "value", keep, extra=extra)
 
 
 def validate_messages(raw: DataFrame) -> DataFrame:

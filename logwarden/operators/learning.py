@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.functions.time import floor_minute
+from logwarden.operators.detect import to_join
 from logwarden.operators.evaluate import resolve_labels
 
 FEATURES = ["log_requests", "log_ok", "log_auth", "log_notfound", "log_5xx", "log_other",
@@ -126,7 +127,7 @@ def attacker_classifier(logs: DataFrame, labels: DataFrame, folds: int = 5,
     # The labelled profiles are reused by every fold: cut the lineage once, in
     # the cluster's checkpoint folder, so a lost executor does not recompute them.
     # Profiles are built only for labelled clients: their rows are picked first.
-    labelled_rows = logs.join(truth.select("ip"), "ip", "left_semi")
+    labelled_rows = logs.join(to_join(truth.select("ip")), "ip", "left_semi")
     data = (ip_features(labelled_rows).join(truth, "ip")
             .withColumn("label", F.col("is_attacker").cast("double"))
             .withColumn("weight", F.when(F.col("is_attacker"), F.lit(ATTACKER_WEIGHT))

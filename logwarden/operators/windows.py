@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logwarden.functions.time import MICROS, floor_minute, floor_time, utc_date
+from logwarden.functions.time import MICROS, floor_minute, floor_time, seconds_between, utc_date
 from logwarden.operators.detect import blocklist_detail, to_join
 from logwarden.rules import DEFAULT_RULES, matching_rules
 
@@ -129,10 +129,9 @@ def offender_timeline(logs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     row per (ip, minute) and one per ip, so ordinary traffic is never shuffled
     a second time.
     """
-    # The same (ip, rule) frame feeds the semi join and the final join, so
-    # Spark computes the blocklist once and reuses its exchange.
-    detail = blocklist_detail(logs, rules).select("ip", "rule")
-    rows = logs.join(to_join(detail), "ip", "left_semi")
+    # Found and stored once, for the semi join and the final join.
+    detail = to_join(blocklist_detail(logs, rules).select("ip", "rule"))
+    rows = logs.join(detail, "ip", "left_semi")
     minute = F.when(F.col("time").isNotNull(), floor_minute("time"))
     per_minute = (rows.groupBy("ip", minute.alias("m"))
                   .agg(F.count(F.lit(1)).alias("requests"),
@@ -145,22 +144,54 @@ def offender_timeline(logs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
             .select("ip", "rule", "requests", "first_seen", "last_seen", "active_minutes"))
 
 
-def crossing_rows(logs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
-    """(ip, rule, crossed_at): when each offender's count first passed its threshold.
+def crossing_rows(logs: DataFrame, rules=DEFAULT_RULES, order: str = "time") -> DataFrame:
+    """(ip, rule, priority, crossed_at): when each offender's count first passed its threshold.
 
-    The crossing time is the (threshold + 1)-th earliest timed row of the
-    (ip, rule). Only offending pairs are read, and ``row_number() <= k`` lets
-    Spark keep at most k rows per pair in each task before the shuffle.
+    That is the (threshold + 1)-th earliest value of ``order`` among the rows of
+    the (ip, rule): ``time`` for when it happened, ``ingested_at`` for when it
+    could be known. Rows with equal values count together. Only offending pairs
+    are read, and ``row_number() <= k`` lets Spark keep at most k rows per pair
+    in each task before the shuffle.
     """
     k_max = max(r.threshold for r in rules) + 1
-    thresholds = F.create_map(*[x for r in rules for x in (F.lit(r.name), F.lit(r.threshold))])
-    rows = (_candidate_rows(logs, rules).where(F.col("time").isNotNull())
+    rows = (_candidate_rows(logs, rules).where(F.col(order).isNotNull())
             .withColumn("r", F.explode(matching_rules(rules, F.col("status"))))
-            .select("ip", F.col("r.rule").alias("rule"), "time"))
-    w = Window.partitionBy("ip", "rule").orderBy("time")
+            .select("ip", "r.rule", "r.priority", "r.threshold", F.col(order).alias("crossed_at")))
+    w = Window.partitionBy("ip", "rule").orderBy("crossed_at")
     ranked = rows.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= F.lit(k_max))
-    return (ranked.where(F.col("rn") == F.element_at(thresholds, F.col("rule")) + 1)
-            .select("ip", "rule", F.col("time").alias("crossed_at")))
+    return ranked.where("rn = threshold + 1").select("ip", "rule", "priority", "crossed_at")
+
+
+def detection_times(logs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
+    """(ip, rule, detected_at): when the stored log first gave reason to block each client, and by which rule.
+
+    Of several rules exceeded at that moment, the one with the smallest priority is named.
+    """
+    first = F.min(F.struct("crossed_at", "priority", "rule")).alias("first")
+    return crossing_rows(logs, rules, "ingested_at").groupBy("ip").agg(first).select(
+        "ip", "first.rule", F.col("first.crossed_at").alias("detected_at"))
+
+
+def blocking_impact(logs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
+    """How fast each offender was detected, and what blocking from then on would have stopped.
+
+    (ip, rule, first_hit_at, detected_at, detect_sec, requests_before,
+    requests_after): ``first_hit_at`` is the earliest time among the rule's rows
+    stored by ``detected_at``. The requests, of any status, are split by when
+    they were stored, and add up to all of the client's rows.
+    """
+    found = detection_times(logs, rules)
+    status = F.create_map(*[x for r in rules for x in (F.lit(r.name), F.lit(r.status))])
+    found = to_join(found.withColumn("rule_status", F.element_at(status, F.col("rule"))))
+    known = F.col("ingested_at") <= F.col("detected_at")
+    hits = F.when(known & (F.col("status") == F.col("rule_status")), F.col("time"))
+    return (logs.select("ip", "status", "time", "ingested_at").join(found, "ip")
+            .groupBy("ip", "rule", "detected_at")
+            .agg(F.min(hits).alias("first_hit_at"), F.count_if(known).alias("requests_before"),
+                 F.count_if(F.coalesce(~known, F.lit(True))).alias("requests_after"))
+            .select("ip", "rule", "first_hit_at", "detected_at",
+                    seconds_between("first_hit_at", "detected_at").alias("detect_sec"),
+                    "requests_before", "requests_after"))
 
 
 def new_offenders_per_day(logs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:

@@ -3,16 +3,20 @@ and the streaming jobs that move messages into the lake."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logwarden.operators import ingest
 from logwarden.schema import LOG_COLUMNS
 from logwarden.session import scratch_dir
-from logwarden.sources.lake import read_parquet_lake, write_parquet_by_date
+from logwarden.sources.growing import append_growing, read_growing
+from logwarden.sources.lake import read_lake, read_parquet_lake, write_lake, write_parquet_by_date
 from logwarden.sources.tables import read_access_log, stream_path, table_path
 from logwarden.sources.topic import publish_to_backlog, read_backlog, stream_backlog
 from logwarden.streaming import ingest as stream_ingest
-from logwarden.streaming.rollups import all_history, read_rollups, write_rollups
+from logwarden.streaming.rollups import RollupStore, all_history, read_rollups, write_rollups
 from logwarden.streaming.rollups import batch_rollups as rollups_of
 from logwarden.streaming.runner import drain
 
@@ -124,6 +128,25 @@ WITH v AS ({VALIDATE_MESSAGES_SQL})
 SELECT partition, "offset", reason FROM v WHERE NOT is_valid
 """
 
+# Two more text fields of each message; rows of the older lake lack them.
+EVOLVE_LAKE_SCHEMA_SQL = f"""
+WITH {PARSED_MESSAGES_CTE}
+SELECT ip, url, method, status, time, NULL::VARCHAR AS ua, NULL::VARCHAR AS ref FROM access_log
+UNION ALL
+SELECT ip, url, method, status, time,
+       CASE WHEN json_type(o, '$.ua') = 'VARCHAR' THEN json_extract_string(o, '$.ua') END,
+       CASE WHEN json_type(o, '$.ref') = 'VARCHAR' THEN json_extract_string(o, '$.ref') END
+FROM parsed
+"""
+
+INGEST_INTO_EXISTING_LAKE_SQL = f"""
+WITH {PARSED_MESSAGES_CTE}
+SELECT ip, url, method, status, time FROM access_log
+UNION ALL
+SELECT ip, url, method, status, time FROM parsed JOIN raw_messages USING (partition, "offset")
+WHERE broker_time >= TIMESTAMPTZ '2026-03-30 00:00:00+00'
+"""
+
 LAKE_TO_PARQUET_SQL = """
 SELECT ip, url, method, status, time, batch_id, ingested_at,
        CAST(time AT TIME ZONE 'UTC' AS DATE) AS event_date
@@ -232,6 +255,38 @@ def ingest_loss_check(spark: SparkSession, data_dir: str, work: str | None = Non
 
 
 
+def evolve_lake_schema(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
+    """The five-column lake, then all messages with their browser and referrer: one lake under one schema."""
+    lake = lake or scratch_dir(spark, "growing-lake")
+    append_growing(read_access_log(spark, data_dir).select(*LOG_COLUMNS), lake)
+    append_growing(ingest.parse_messages(_backlog(spark, data_dir), keep=(), extra=("ua", "ref")), lake)
+    return read_growing(spark, lake)
+
+
+def ingest_into_existing_lake(spark: SparkSession, data_dir: str, work: str | None = None,
+                              start_at: dt.datetime = dt.datetime(2026, 3, 30), fmt: str = "parquet") -> DataFrame:
+    """A new ingest job on a lake that holds data: it begins at the topic's position of ``start_at`` (UTC) and appends."""
+    work = work or scratch_dir(spark, "existing-lake")
+    if read_lake(spark, f"{work}/lake", fmt).isEmpty():
+        write_lake(read_access_log(spark, data_dir).select(*LOG_COLUMNS), f"{work}/lake", fmt)
+    raw = stream_ingest.from_start(stream_backlog(spark, stream_path(data_dir, BACKLOG)), f"{work}/checkpoint", start_at)
+    drain(stream_ingest.ingest_to_lake(raw, f"{work}/lake", f"{work}/checkpoint", fmt=fmt, available_now=True))
+    return read_lake(spark, f"{work}/lake", fmt)
+
+
+def compacted_rollups(spark: SparkSession, data_dir: str, cut: int | None = None, root: str | None = None) -> DataFrame:
+    """All-history (ip, url, status) counts from a snapshot up to batch ``cut`` and the batches after it.
+
+    By default the snapshot holds the first half of the range of batch ids.
+    """
+    rollups = rollups_of(read_access_log(spark, data_dir))
+    store = RollupStore(spark, root or scratch_dir(spark, "rollup-store"))
+    store.add(rollups)
+    if cut is None:
+        cut = read_access_log(spark, data_dir).agg(
+            F.coalesce(((F.min("batch_id") + F.max("batch_id")) / 2).cast("long"), F.lit(0))).first()[0]
+    store.compact(cut)
+    return store.refresh()
 
 
 # Past micro-batches are grouped this many to a rollup folder when backfilling.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwarden.operators import windows
+from logwarden.operators import anomalies, runs, windows
 from logwarden.plans.detection import FLAGGED_CTE
 from logwarden.sources.tables import read_access_log, read_rules
 
@@ -113,3 +113,67 @@ def new_offenders_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients whose all-history count first crossed a rule's threshold, per UTC day."""
     return windows.new_offenders_per_day(read_access_log(spark, data_dir),
                                          read_rules(spark, data_dir))
+
+
+ATTACK_INCIDENTS_SQL = """
+WITH hits AS (
+  SELECT l.ip, d.rule, d.threshold, l.url, l.time,
+         coalesce(l.time - lag(l.time) OVER w > INTERVAL 5 MINUTE, true) AS new
+  FROM access_log l JOIN detection_rules d ON l.status = d.status
+  WHERE l.ip IS NOT NULL AND l.time IS NOT NULL
+  WINDOW w AS (PARTITION BY l.ip, d.rule ORDER BY l.time)
+), runs AS (
+  SELECT *, sum(new::INT) OVER (PARTITION BY ip, rule ORDER BY time ROWS UNBOUNDED PRECEDING) AS run FROM hits)
+SELECT ip, rule, min(time) AS started_at, max(time) AS ended_at, count(*) AS requests, count(DISTINCT url) AS urls
+FROM runs GROUP BY ip, rule, run, threshold HAVING count(*) > threshold
+"""
+
+BLOCKING_IMPACT_SQL = """
+WITH hits AS (
+  SELECT l.ip, d.rule, d.priority, d.status, d.threshold, l.ingested_at,
+         count(*) OVER (PARTITION BY l.ip, d.rule ORDER BY l.ingested_at) AS so_far
+  FROM access_log l JOIN detection_rules d ON l.status = d.status WHERE l.ip IS NOT NULL
+), crossed AS (
+  SELECT ip, rule, priority, status, min(ingested_at) AS detected_at
+  FROM hits WHERE so_far > threshold GROUP BY ALL
+), found AS (
+  SELECT * FROM crossed QUALIFY row_number() OVER (PARTITION BY ip ORDER BY detected_at, priority) = 1
+), impact AS (
+  SELECT f.ip, f.rule, f.detected_at,
+         min(l.time) FILTER (WHERE l.status = f.status AND l.ingested_at <= f.detected_at) AS first_hit_at,
+         count(*) FILTER (WHERE l.ingested_at <= f.detected_at) AS requests_before,
+         count(*) FILTER (WHERE l.ingested_at > f.detected_at) AS requests_after
+  FROM found f JOIN access_log l ON l.ip = f.ip GROUP BY ALL)
+SELECT ip, rule, first_hit_at, detected_at,
+       ((epoch_us(detected_at) - epoch_us(first_hit_at)) / 1000000.0)::DOUBLE AS detect_sec, requests_before, requests_after
+FROM impact
+"""
+
+CLIENT_ANOMALY_SCORES_SQL = """
+WITH a AS (
+  SELECT ip, count(*) FILTER (WHERE status = 200) AS ok_200, count(*) FILTER (WHERE status = 401) AS auth_401,
+         count(*) FILTER (WHERE status = 404) AS notfound_404,
+         count(DISTINCT epoch_us(time) // 60000000) AS active_minutes
+  FROM access_log WHERE ip IS NOT NULL GROUP BY ip
+), t AS (
+  SELECT *, count(*) OVER () AS n, count(*) OVER (ORDER BY ok_200 DESC) AS t1, count(*) OVER (ORDER BY auth_401 DESC) AS t2,
+         count(*) OVER (ORDER BY notfound_404 DESC) AS t3, count(*) OVER (ORDER BY active_minutes DESC) AS t4
+  FROM a)
+SELECT ip, ok_200, auth_401, notfound_404, active_minutes, ln(n / t1) + ln(n / t2) + ln(n / t3) + ln(n / t4) AS score
+FROM t
+"""
+
+
+def attack_incidents(spark: SparkSession, data_dir: str, gap: int = 300) -> DataFrame:
+    """Hostile requests grouped into incidents: which client and rule, from when to when, how many."""
+    return runs.attack_incidents(read_access_log(spark, data_dir), read_rules(spark, data_dir), gap)
+
+
+def blocking_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How quickly each offender was detected, and how many requests blocking it then would have stopped."""
+    return windows.blocking_impact(read_access_log(spark, data_dir), read_rules(spark, data_dir))
+
+
+def client_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual every client's behaviour is among all clients."""
+    return anomalies.client_anomaly_scores(read_access_log(spark, data_dir))

@@ -6,32 +6,28 @@
   appended once to the stored blocklist. The crossing time (the
   threshold + 1-th earliest event time) is resolved from the stored log rows of
   the alerted clients when alerts are read, exactly, late rows included.
-* ``crossing_alert_stream`` - the same alerts with the crossing time tracked
-  inside per-key state (``applyInPandasWithState`` keeping the threshold + 1
-  earliest times, a bounded list), for when the time must be known as the
-  alert fires. It costs a Python call per active key and micro-batch.
 * ``windowed_alert_stream`` - per-minute rules with a watermark. Window state
   is dropped once the watermark passes the window, so it stays bounded; an
   alert is stored once, in the batch where the count first exceeds the
-  threshold. Rows later than the watermark are dropped.
+  threshold. Rows later than the watermark are dropped. A row dated in the
+  future counts when it arrived, so it can't push the watermark ahead.
 * ``stream_tumbling_offenders`` - final per-minute counts: Spark's windowed
   aggregate in append mode emits each window once, when it closes.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from logwarden.operators.detect import to_join
 from logwarden.rules import DEFAULT_RULES, matching_rules
 from logwarden.streaming.publish import batch_path, latest_per_key, read_versions, write_version
 from logwarden.streaming.runner import DEFAULT_TRIGGER, with_trigger
 
-ALERT_SCHEMA = "ip string, rule string, hits long, crossed_at timestamp, first_alert boolean"
+# How far a client's clock may run ahead of ours: a row dated later than that has a wrong time.
+MAX_AHEAD_SEC = 60
 
 
 def _rule_rows(log_stream: DataFrame, rules) -> DataFrame:
@@ -40,81 +36,6 @@ def _rule_rows(log_stream: DataFrame, rules) -> DataFrame:
     return rows.withColumn("r", F.explode(matching_rules(rules, F.col("status"))))
 
 
-def crossing_updates(log_stream: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
-    """Per batch: current (hits, crossed_at) of every (ip, rule) over its threshold."""
-    thresholds = {r.name: r.threshold for r in rules}
-    rows = _rule_rows(log_stream, rules).select(
-        "ip", F.col("r.rule").alias("rule"), F.unix_micros("time").alias("t"))
-
-    def update(key, frames, state):
-        ip, rule = key
-        keep = thresholds[rule] + 1
-        count, earliest, alerted = (state.get if state.exists else (0, [], False))
-        times = [np.asarray(earliest, dtype=np.int64)]
-        for pdf in frames:
-            count += len(pdf)
-            t = pdf["t"].dropna().to_numpy(dtype=np.int64)
-            if len(t) > keep:
-                t = np.partition(t, keep - 1)[:keep]
-            times.append(t)
-        merged = np.sort(np.concatenate(times))[:keep]
-        over = count > thresholds[rule]
-        state.update((int(count), [int(x) for x in merged], bool(alerted or over)))
-        if not over:
-            return
-        crossed = (pd.Timestamp(int(merged[keep - 1]), unit="us")
-                   if len(merged) >= keep else None)
-        yield pd.DataFrame([{"ip": ip, "rule": rule, "hits": int(count), "crossed_at": crossed,
-                             "first_alert": not alerted}])
-
-    return rows.groupBy("ip", "rule").applyInPandasWithState(
-        update, ALERT_SCHEMA, "count long, earliest array<long>, alerted boolean",
-        "update", GroupStateTimeout.NoTimeout)
-
-
-def crossing_alert_stream(log_stream: DataFrame, out: str, checkpoint: str, rules=DEFAULT_RULES,
-                          trigger: str | None = DEFAULT_TRIGGER,
-                          available_now: bool = False) -> StreamingQuery:
-    """Alerts with their crossing time computed inside the stream (per-key Python state).
-
-    Alerts go to ``out/blocklist`` (each once) and refreshed counts to
-    ``out/alerts``. Use it when the crossing time must be known as the alert
-    fires and the stored rows cannot be read back; ``alert_stream`` is the
-    faster, JVM-only variant.
-    """
-    updates = crossing_updates(log_stream, rules)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            write_version(batch.drop("first_alert"), f"{out}/alerts", batch_id)
-            new = batch.where("first_alert").select("ip", "rule", "hits", "crossed_at")
-            write_version(new, f"{out}/blocklist", batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = updates.writeStream.outputMode("update").foreachBatch(sink) \
-        .option("checkpointLocation", checkpoint)
-    return with_trigger(writer, trigger, available_now).start()
-
-
-def read_crossing_alerts(spark: SparkSession, out: str) -> DataFrame:
-    """(ip, rule, hits, crossed_at) written by ``crossing_alert_stream``."""
-    versions = read_versions(spark, f"{out}/alerts")
-    if versions is None:
-        return spark.createDataFrame([], "ip string, rule string, hits long, crossed_at timestamp")
-    return latest_per_key(versions, ["ip", "rule"], ["hits", "crossed_at"])
-
-
-def read_crossing_blocklist(spark: SparkSession, out: str) -> DataFrame:
-    """Alerts stored by ``crossing_alert_stream``: one row per (ip, rule) with its batch."""
-    versions = read_versions(spark, f"{out}/blocklist")
-    if versions is None:
-        return spark.createDataFrame(
-            [], "ip string, rule string, hits long, crossed_at timestamp, batch_id int")
-    return versions
-
-
 UPDATE_SCHEMA = "ip string, rule string, hits long, alert_batch long"
 
 
@@ -190,7 +111,7 @@ def crossing_times(rows: DataFrame, keys: DataFrame, rules=DEFAULT_RULES) -> Dat
     k_max = max(r.threshold for r in rules) + 1
     timed = (_rule_rows(rows.where(F.col("time").isNotNull()), rules)
              .select("ip", F.col("r.rule").alias("rule"), "time")
-             .join(keys.select("ip", "rule"), ["ip", "rule"], "left_semi"))
+             .join(to_join(keys.select("ip", "rule")), ["ip", "rule"], "left_semi"))
     w = Window.partitionBy("ip", "rule").orderBy("time")
     ranked = timed.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= F.lit(k_max))
     return (ranked.where(F.col("rn") == F.element_at(_thresholds(rules), F.col("rule")) + 1)
@@ -218,12 +139,27 @@ def read_alert_blocklist(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/blocklist")
 
 
+def within_arrival(log_stream: DataFrame) -> DataFrame:
+    """The stream with the ``time`` of rows dated in the future set to when they arrived.
+
+    That is ``ingested_at`` where the stream has it, else the current time. One
+    row dated days ahead would otherwise move the watermark there, and every
+    row until then would be dropped as late.
+    """
+    arrived = F.current_timestamp()
+    if "ingested_at" in log_stream.columns:
+        arrived = F.coalesce("ingested_at", arrived)
+    ahead = F.col("time") > arrived + F.make_dt_interval(secs=F.lit(MAX_AHEAD_SEC))
+    return log_stream.withColumn("time", F.when(ahead, arrived).otherwise(F.col("time")))
+
+
 def windowed_counts(log_stream: DataFrame, rules=DEFAULT_RULES, size: int = 60,
                     lateness: str = "2 minutes") -> DataFrame:
     """Streaming (window, ip, status) counts under a watermark on event time."""
     statuses = sorted({r.status for r in rules})
-    rows = (log_stream.where(F.col("time").isNotNull() & F.col("ip").isNotNull()
-                             & F.col("status").isin(statuses))
+    rows = (within_arrival(log_stream)
+            .where(F.col("time").isNotNull() & F.col("ip").isNotNull()
+                   & F.col("status").isin(statuses))
             .withWatermark("time", lateness))
     return rows.groupBy(F.window("time", f"{size} seconds"), "ip", "status").agg(
         F.count(F.lit(1)).alias("count"))

@@ -46,6 +46,11 @@ CASES = {
     "low_and_slow_ips": (windows.low_and_slow_ips, windows.LOW_AND_SLOW_IPS_SQL),
     "offender_timeline": (windows.offender_timeline, windows.OFFENDER_TIMELINE_SQL),
     "new_offenders_per_day": (windows.new_offenders_per_day, windows.NEW_OFFENDERS_PER_DAY_SQL),
+    "attack_incidents": (windows.attack_incidents, windows.ATTACK_INCIDENTS_SQL),
+    "blocking_impact": (windows.blocking_impact, windows.BLOCKING_IMPACT_SQL),
+    "client_anomaly_scores": (windows.client_anomaly_scores, windows.CLIENT_ANOMALY_SCORES_SQL),
+    "visit_funnel": (business.visit_funnel, business.VISIT_FUNNEL_SQL),
+    "conversion_restatement": (business.conversion_restatement, business.CONVERSION_RESTATEMENT_SQL),
     "detection_quality": (evaluation.detection_quality, evaluation.DETECTION_QUALITY_SQL),
     "threshold_sweep": (evaluation.threshold_sweep, evaluation.THRESHOLD_SWEEP_SQL),
     "optimal_threshold_search": (evaluation.optimal_threshold_search,
@@ -59,6 +64,9 @@ CASES = {
     "late_arrivals": (ingest.late_arrivals, ingest.LATE_ARRIVALS_SQL),
     "batch_rollups": (ingest.batch_rollups, ingest.BATCH_ROLLUPS_SQL),
     "lake_to_parquet": (ingest.lake_to_parquet, ingest.LAKE_TO_PARQUET_SQL),
+    "evolve_lake_schema": (ingest.evolve_lake_schema, ingest.EVOLVE_LAKE_SCHEMA_SQL),
+    "ingest_into_existing_lake": (ingest.ingest_into_existing_lake, ingest.INGEST_INTO_EXISTING_LAKE_SQL),
+    "compacted_rollups": (ingest.compacted_rollups, ingest.ROLLUP_REFRESH_SQL),
     "ingest_messages_to_lake": (ingest.ingest_messages_to_lake, ingest.INGESTED_ROWS_SQL),
     "ingest_exactly_once": (ingest.ingest_exactly_once, ingest.INGESTED_ROWS_SQL),
 }

@@ -104,3 +104,15 @@ def test_pseudo_geo_matches_big_integer_arithmetic(spark):
     for ip in ips:
         h = int(hashlib.md5(ip.encode()).hexdigest(), 16)
         assert got[ip] == ((h % 160) - 80, ((h // 160) % 360) - 180)
+
+
+def test_repeated_keys_and_further_text_fields(spark):
+    # Made-up messages.
+    payloads = {
+        '{"ip":"a","z":1,"z":2,"status":200,"ua":"x"}': ("a", 200, "x"),
+        '{"ip":"a","ip":"b","status":"200","ua":5}': ("b", None, None),
+        '{"ip":"a","z":1,"z":2} {}': (None, None, None), '{"ip":"a","z":1,"z":2': (None, None, None),
+        "{'ip':'a','z':1,'z':2}": (None, None, None), '{"ua":"x "}': (None, None, "x "), "[]": (None, None, None)}
+    raw = spark.createDataFrame([(p.encode(),) for p in payloads], "value binary")
+    rows = parse_messages(raw, keep=("value",), extra=("ua",)).collect()
+    assert {bytes(r["value"]).decode(): (r["ip"], r["status"], r["ua"]) for r in rows} == payloads

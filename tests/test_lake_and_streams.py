@@ -140,18 +140,6 @@ def test_blocklist_upsert_store_is_repeatable(spark, data_root, workdir):
     assert first == second and len(first) > 0
 
 
-def test_compacted_rollups_give_the_same_counts(spark, data_root):
-    from logwarden.sources.tables import read_access_log
-    from logwarden.streaming.rollups import all_history, batch_rollups, compact_rollups, refresh_counts
-    rollups = batch_rollups(read_access_log(spark, os.path.join(data_root, "sf0.001")))
-    cut1, cut2 = 300_000, 600_000
-    snap1 = compact_rollups(rollups, cut1)
-    snap2 = compact_rollups(rollups, cut2, snap1, cut1)
-    want = sorted(map(tuple, all_history(rollups).collect()), key=str)
-    assert sorted(map(tuple, refresh_counts(rollups, snap2, cut2).collect()), key=str) == want
-    assert sorted(map(tuple, refresh_counts(rollups).collect()), key=str) == want
-
-
 def test_delivery_check_counts_lost_and_doubled(spark):
     from logwarden.operators.ingest import delivery_check
     sent = spark.createDataFrame(sample_rows(5, "d") + [(None, None, None, None, None)], LOG_SCHEMA)

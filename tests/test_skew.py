@@ -41,8 +41,9 @@ def results(logs):
     }
 
 
-def test_same_results_without_broadcast(spark, skewed):
+def test_same_results_without_broadcast(spark, skewed, monkeypatch):
     expected = results(skewed)
+    monkeypatch.setattr(detect, "MAX_BROADCAST_ROWS", -1)
     saved = {k: spark.conf.get(k, None) for k in NO_BROADCAST}
     try:
         for k, v in NO_BROADCAST.items():

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logwarden.functions.time import coerce_time, utc_text
-from logwarden.operators import business
+from logwarden.operators import business, detect, evaluate
 from logwarden.operators.ingest import parse_messages
 from logwarden.plans import ingest, security, streams
 from logwarden.schema import TOPIC_SCHEMA
@@ -95,13 +95,19 @@ def test_iso_offsets(spark, text):
     assert parse_messages(raw).select(utc_text("time")).first()[0] == "2026-03-01 00:00:00"
 
 
-def test_joins_with_the_blocklist_can_split_a_hot_client(spark):
-    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold",)}
+def test_joins_with_clients_broadcast_short_lists_and_split_hot_clients_for_long_ones(spark, monkeypatch):
+    """A short list needs no shuffle of the log; for a long one both sides shuffle for the join itself."""
+    planned = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = business.clean_traffic(boundary_log(spark))._jdf.queryExecution().executedPlan().toString()
-        join = plan[plan.index("SortMergeJoin"):]
-        assert join.count("hashpartitioning(ip") + join.count("hashpartitioning(concat") >= 2
+        log = boundary_log(spark)
+        labels = spark.createDataFrame([("b", True, "x", None)], "ip string, is_attacker boolean, labelled_by string, labelled_at timestamp")
+        plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan(business.clean_traffic(log))
+        assert plan(business.clean_traffic(log)).count("Exchange hashpartitioning") == 0
+        monkeypatch.setattr(detect, "MAX_BROADCAST_ROWS", 0)
+        join = plan(business.clean_traffic(log))
+        assert "SortMergeJoin" in join and join.count("Exchange hashpartitioning") == 2
+        assert evaluate.threshold_sweep(log, labels).count() == 3
     finally:
-        for k, v in before.items():
-            spark.conf.set(k, v)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", planned)
