@@ -4,6 +4,7 @@ and the streaming jobs that move messages into the lake."""
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,12 @@ from logwarden.sources.lake import read_lake, read_parquet_lake, write_lake, wri
 from logwarden.sources.tables import read_access_log, stream_path, table_path
 from logwarden.sources.topic import publish_to_backlog, read_backlog, stream_backlog
 from logwarden.streaming import ingest as stream_ingest
-from logwarden.streaming.rollups import RollupStore, all_history, read_rollups, write_rollups
+from logwarden.streaming.rollups import RollupStore
 from logwarden.streaming.rollups import batch_rollups as rollups_of
 from logwarden.streaming.runner import drain
 
 BACKLOG = "raw_messages"
+log = logging.getLogger(__name__)
 
 # Permissive decoding of each message in SQL: wrong JSON types and unreadable
 # times are NULL, and a payload that is not a JSON object gives five NULLs.
@@ -158,9 +160,17 @@ def _backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_backlog(spark, table_path(data_dir, BACKLOG))
 
 
-def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log topic from its earliest offset, raw, with broker metadata."""
-    return _backlog(spark, data_dir)
+def read_topic(spark: SparkSession, data_dir: str, start: str = "earliest", checkpoint: str | None = None) -> DataFrame:
+    """The log topic, raw, with broker metadata, from its earliest position or from its latest.
+
+    With ``latest`` the first run returns what arrives after it starts. Later
+    runs with the same ``checkpoint`` keep that starting position.
+    """
+    if start == "earliest":
+        return _backlog(spark, data_dir)
+    if start != "latest":
+        raise ValueError(f"start is 'earliest' or 'latest', not {start!r}")
+    return stream_ingest.from_start(_backlog(spark, data_dir), checkpoint or scratch_dir(spark, "read-topic"))
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,9 +178,17 @@ def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.parse_messages(_backlog(spark, data_dir))
 
 
-def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validity and rejection reason of every message."""
-    return ingest.validate_messages(_backlog(spark, data_dir))
+def validate_messages(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Validity and rejection reason of every message.
+
+    Valid messages are stored in ``work/lake``, the others in
+    ``work/quarantine``, and the number of each in ``work/metrics``. A rerun
+    replaces all three.
+    """
+    work = work or scratch_dir(spark, "validate")
+    checked = ingest.check_messages(_backlog(spark, data_dir)).checkpoint()
+    stream_ingest.store_checked(checked, f"{work}/lake", f"{work}/quarantine", f"{work}/metrics", 0)
+    return checked.select("partition", "offset", F.col("reason").isNull().alias("is_valid"), "reason")
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,14 +205,12 @@ def replay_lake_to_topic(spark: SparkSession, data_dir: str, topic: str | None =
     """Publish the lake's rows to a topic, one unkeyed message per row; returns the messages.
 
     The messages go to a file topic (``publish_to_backlog``) that the ingest
-    streams can consume; ``publish_logs`` sends the same messages to Kafka.
+    streams can consume; ``publish_logs`` sends the same messages to Kafka. The
+    number of messages sent is logged.
     """
     topic = topic or scratch_dir(spark, "replay-topic")
-    sent = publish_to_backlog(read_access_log(spark, data_dir), topic)
-    messages = spark.read.parquet(topic).select("value")
-    if messages.count() < sent:
-        raise RuntimeError(f"the topic holds fewer than the {sent} messages sent")
-    return messages
+    log.info("sent %d messages to %s", publish_to_backlog(read_access_log(spark, data_dir), topic), topic)
+    return spark.read.parquet(topic).select("value")
 
 
 def union_lake_and_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,9 +228,14 @@ def late_arrivals(spark: SparkSession, data_dir: str, lateness_sec: int = 60) ->
     return ingest.late_arrivals(read_access_log(spark, data_dir), lateness_sec)
 
 
-def batch_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per micro-batch partial counts by client, path and status."""
-    return rollups_of(read_access_log(spark, data_dir))
+def batch_rollups(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Per micro-batch partial counts by client, path and status, stored and read back.
+
+    Storing a batch again replaces its counts.
+    """
+    store = RollupStore(spark, root or scratch_dir(spark, "rollup-store"))
+    store.add(rollups_of(read_access_log(spark, data_dir)))
+    return store.batches()
 
 
 def lake_to_parquet(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -289,16 +310,11 @@ def compacted_rollups(spark: SparkSession, data_dir: str, cut: int | None = None
     return store.refresh()
 
 
-# Past micro-batches are grouped this many to a rollup folder when backfilling.
-BACKFILL_BATCHES_PER_FOLDER = 10_000
-
-
-def rollup_refresh(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def rollup_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """All-history (ip, url, status) counts refreshed from stored per-batch rollups."""
-    work = work or scratch_dir(spark, "rollups")
-    write_rollups(rollups_of(read_access_log(spark, data_dir)), f"{work}/rollups",
-                  BACKFILL_BATCHES_PER_FOLDER)
-    return all_history(read_rollups(spark, f"{work}/rollups"))
+    store = RollupStore(spark, root or scratch_dir(spark, "rollup-store"))
+    store.add(rollups_of(read_access_log(spark, data_dir)))
+    return store.refresh()
 
 
 def validated_ingest(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logwarden.operators import blocklists, filters, security
 from logwarden.plans.detection import FLAGGED_CTE, INTRUDER_IPS_SQL
+from logwarden.session import scratch_dir
 from logwarden.sources.published import current_version, read_published
 from logwarden.sources.tables import read_access_log, read_rules, read_table
 
@@ -202,19 +203,18 @@ def blocklist_upsert(spark: SparkSession, data_dir: str, run_at=None,
     """The stored blocklist merged with the current offenders.
 
     ``run_at`` defaults to the lake's latest ingest time, so that a rerun over
-    the same lake gives the same table. With ``store`` the merged table
-    replaces the published blocklist there in one commit, and the next run
-    starts from it, so offenders of earlier runs stay.
+    the same lake gives the same table. The merged table replaces the published
+    blocklist in ``store`` (a new folder by default) in one commit. The next run
+    with that store starts from it, so offenders of earlier runs stay.
     """
+    store = store or scratch_dir(spark, "blocklist")
     logs = read_access_log(spark, data_dir)
     if run_at is None:
         run_at = logs.select(F.max("ingested_at")).scalar()
-    if store is not None and current_version(spark, store) is not None:
+    if current_version(spark, store) is not None:
         stored = read_published(spark, store, "blocklist")
     else:
         stored = read_table(spark, data_dir, "blocklist_history")
     merged = blocklists.blocklist_upsert(logs, stored, run_at, read_rules(spark, data_dir))
-    if store is None:
-        return merged
     blocklists.store_blocklist(spark, merged, store)
     return read_published(spark, store, "blocklist")

@@ -12,8 +12,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden.sources.lake import write_bucket
-
 MAX_BROADCAST_BATCHES = 2_000_000
 
 
@@ -23,28 +21,6 @@ def batch_rollups(lake: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("requests")))
 
 
-def write_rollups(rollups: DataFrame, path: str, batches_per_folder: int = 1) -> None:
-    """Write rollups in a folder per batch id (or per range of batch ids).
-
-    A live stream writes one micro-batch at a time, so one folder per batch
-    id (``batches_per_folder=1``) makes a replayed batch overwrite exactly its
-    own folder. A backfill over many past batches groups them into ranges so
-    the folder count stays small; rewriting a range replaces it as a whole.
-    """
-    group = F.floor(F.col("batch_id") / F.lit(batches_per_folder)).cast("bigint")
-    bucket = write_bucket(["batch_id", "ip", "url", "status"])
-    (rollups.withColumn("batch_group", group)
-        .repartition("batch_group", bucket)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_group")
-        .parquet(path))
-
-
-def read_rollups(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("batch_id", "ip", "url", "status", "requests")
-
-
 def all_history(rollups: DataFrame) -> DataFrame:
     """(ip, url, status, requests) summed over every batch."""
     return rollups.groupBy("ip", "url", "status").agg(
@@ -127,7 +103,7 @@ class RollupStore:
         rows = self._read(entries, "rows", "batch_id long, ip string, url string, status int, requests long")
         wanted = rows.where(F.col("batch_id").between(F.lit(first), F.lit(last)))
         few = F.broadcast(batches) if n <= MAX_BROADCAST_BATCHES else batches
-        return wanted.join(few, ["batch_id", "entry"], "left_semi").select(*self.COUNTS)
+        return wanted.join(few, ["batch_id", "entry"], "left_semi").select("batch_id", *self.COUNTS)
 
     def compact(self, cut: int) -> bool:
         """Merges all batches up to ``cut`` that the snapshot lacks into a new one; false if there are none."""
@@ -138,7 +114,7 @@ class RollupStore:
             return False
         counts = self._held(snapshot, "counts", "ip string, url string, status int, requests long").select(*self.COUNTS)
         batches = self._held(snapshot, "batches", "batch_id long").union(merged.select("batch_id"))
-        all_history(self._open_rows(entries, merged).union(counts)).write.mode("overwrite").parquet(self._path(last + 1, "counts"))
+        all_history(self._open_rows(entries, merged).select(*self.COUNTS).union(counts)).write.mode("overwrite").parquet(self._path(last + 1, "counts"))
         batches.write.mode("overwrite").parquet(self._path(last + 1, "batches"))
         left = waiting.where(F.col("batch_id") > F.lit(cut)).agg(F.min("entry")).first()[0]
         self._commit(last + 1, cut, last if left is None else left - 1)
@@ -149,4 +125,9 @@ class RollupStore:
         _, snapshot, entries = self._state()
         waiting = self._open_batches(snapshot, entries).checkpoint()
         counts = self._held(snapshot, "counts", "ip string, url string, status int, requests long").select(*self.COUNTS)
-        return all_history(self._open_rows(entries, waiting).union(counts))
+        return all_history(self._open_rows(entries, waiting).select(*self.COUNTS).union(counts))
+
+    def batches(self) -> DataFrame:
+        """(batch_id, ip, url, status, requests) of the batches that no snapshot holds."""
+        _, snapshot, entries = self._state()
+        return self._open_rows(entries, self._open_batches(snapshot, entries).checkpoint())

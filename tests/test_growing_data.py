@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from logwarden.plans import ingest as jobs
 from logwarden.schema import LOG_COLUMNS, LOG_SCHEMA, TOPIC_SCHEMA
 from logwarden.sources.growing import append_growing, read_growing
 from logwarden.sources.lake import read_lake, write_lake
@@ -158,3 +159,21 @@ def test_a_refresh_skips_what_the_snapshot_holds(spark, store):
     plan = store.refresh()._jdf.queryExecution().optimizedPlan().toString()
     files = store.refresh().inputFiles()
     assert not any("entry=0/rows" in f for f in files) and any("entry=2/rows" in f for f in files), plan
+
+
+def test_validation_stores_both_kinds_and_counts_them(spark, workdir):
+    messages(spark, f"{workdir}/raw_messages.parquet", 1, 2, payload='{"ip":"%d"}')
+    found = jobs.validate_messages(spark, workdir, f"{workdir}/out")
+    assert rows_of(found) == [(0, 1, False, "missing_field"), (0, 2, False, "missing_field")]
+    assert spark.read.parquet(f"{workdir}/out/quarantine").count() == 2
+    assert spark.read.parquet(f"{workdir}/out/lake").isEmpty()
+    assert spark.read.parquet(f"{workdir}/out/metrics").select("valid", "rejected").first() == (0, 2)
+
+
+def test_the_topic_can_be_read_from_its_latest_position(spark, workdir):
+    messages(spark, f"{workdir}/raw_messages.parquet", 1)
+    assert jobs.read_topic(spark, workdir).count() == 1
+    assert jobs.read_topic(spark, workdir, "latest", f"{workdir}/state").isEmpty()
+    later = [(0, 2, dt.datetime(2100, 1, 1), b"")]
+    spark.createDataFrame(later, TOPIC_SCHEMA).write.mode("append").parquet(f"{workdir}/raw_messages.parquet")
+    assert [r["offset"] for r in jobs.read_topic(spark, workdir, "latest", f"{workdir}/state").collect()] == [2]
