@@ -60,14 +60,18 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
-    """``vec_id, v`` of vectors that have a direction: finite, not null, not zero, of the largest length."""
+def _usable(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``vec_id, v`` of the rows in both tables that have a direction: finite, not null, not zero.
+
+    The commonest length among ``vectors`` counts, the larger one of a tie; others can't be compared with it.
+    """
     v = F.col("embedding").cast("array<double>")
-    good = vectors.select(F.col("vec_id").cast("long"), v.alias("v")).where(
+    good = [rows.select(F.col("vec_id").cast("long"), v.alias("v")).where(
         F.col("vec_id").isNotNull() & F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-        & F.exists("v", lambda x: x != 0))
-    size = good.agg(F.max(F.size("v"))).first()[0] or 0
-    return good.where(F.size("v") == size)
+        & F.exists("v", lambda x: x != 0)) for rows in (vectors, queries)]
+    lengths = good[0].groupBy(F.size("v").alias("size")).count()
+    commonest = lengths.orderBy(F.desc("count"), F.desc("size")).first()
+    return tuple(rows.where(F.size("v") == (commonest["size"] if commonest else 0)) for rows in good)
 
 
 def _without_copies(usable: DataFrame, most: int) -> DataFrame:
@@ -114,8 +118,9 @@ def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Dat
     Both hold ``vec_id, embedding``. Nearness, ties and vectors that take no part
     are as in ``nearest_neighbours``. Equal queries are searched once.
     """
-    kept = _without_copies(_usable(vectors), k + 1).checkpoint()
-    asked = _usable(queries).distinct().withColumn("vector", F.xxhash64("v"))
+    usable, asked = _usable(vectors, queries)
+    kept = _without_copies(usable, k + 1).checkpoint()
+    asked = asked.distinct().withColumn("vector", F.xxhash64("v"))
     once = asked.dropDuplicates(["vector"]).select("vector", "v").checkpoint()
     parts, found = -(-once.count() // QUERIES_AT_ONCE) or 1, []
     for part in range(parts):
@@ -178,13 +183,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, curv
 
     Both hold ``vec_id, embedding``. Nearness is the inner product in double
     precision; ties go to the smaller vec_id, and a query never finds its own
-    vec_id. Vectors that are null, zero, or hold null or non-finite numbers
-    take no part. Of equal vectors only the ``k + 1`` of smallest vec_id can be
+    vec_id. Vectors that are null, zero, hold null or non-finite numbers, or
+    differ in length from most others take no part. Of equal vectors only the ``k + 1`` of smallest vec_id can be
     among the nearest, so only those are indexed. ``window_rows`` sets how much
     a query sees: recall grows with its share of the data.
     """
-    kept = _without_copies(_usable(vectors), k + 1)
-    asked = _usable(queries).distinct().select(F.col("vec_id"), "v")
+    usable, asked = _usable(vectors, queries)
+    kept = _without_copies(usable, k + 1)
+    asked = asked.distinct().select(F.col("vec_id"), "v")
     along = _along_curves(kept, curves, seed).withColumn("query", F.lit(False)).union(
         _along_curves(asked, curves, seed).withColumn("query", F.lit(True)))
     windows = max(1, -(-kept.count() * curves // window_rows))

@@ -11,6 +11,8 @@ who is who stays readable, and nobody is named. Runs on DataFrame expressions on
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ PHONES = (
     r"(?<![\d.,+-])\(?0\d{1,4}\)?(?: ?/ ?|[ -])\d{3,4}[ -]?\d{2,5}(?![.-]?\d)",  # 030 1234567, 020 7946 0958
     r"(?<![\d.,+-])0\d(?:[ .-]\d{2}){4}(?![.-]?\d)",  # 01 23 45 67 89
 )
+# A name of one piece: Smith, McDonald, O'Brien, Smith-Jones, SMITH.
+NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{L}+(?:['’-]\p{Lu}\p{L}+)*(?!\p{L})"
 # In order of precedence: where two kinds could start at one place, the first wins.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
@@ -34,7 +38,8 @@ PATTERNS = {
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){3}(?!\d)",
     "phone": rf"(?=[+(\d])(?:{'|'.join(PHONES)})(?!\d)",
     "identity": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "name": r"(?<!\p{L})(?:Mrs?|Ms|Miss|Herr|Frau|Mme|Señora?|Господин|Госпожа)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
+    "name": r"(?<!\p{L})(?:Mrs?|Ms|Miss|Herr|Frau|Mme|Señora?|Dr|Prof|Господин|Госпожа)\.? "
+            rf"{NAME}(?: {NAME})?",
 }
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 NAME_FORM = "^(fe)?male "
@@ -126,7 +131,7 @@ def _normal_form(value: Column) -> Column:
     gender = F.when(value.rlike(FEMALE_TITLE), F.lit("female")).otherwise(F.lit("male"))
     digits = F.regexp_replace(value, r"\D", "")
     return (F.when(_whole(value, "email"), F.lower(value)).when(_whole(value, "address"), value)
-            .when(_whole(value, "name"), F.concat_ws(" ", gender, F.regexp_replace(value, r"^\S+ ", "")))
+            .when(_whole(value, "name"), F.concat_ws(" ", gender, F.initcap(F.regexp_replace(value, r"^\S+ ", ""))))
             .when(_whole(value, "phone"), F.regexp_replace(digits, r"^1(?=\d{10}$)", "")).otherwise(digits))
 
 
@@ -141,7 +146,9 @@ def _written_like(key: str, value: Column, form: Column, surrogate: Column) -> C
     cased = (F.when(value == F.upper(value), F.upper(surrogate))
              .when(value.rlike(r"^\p{Lu}"), F.initcap(surrogate)).otherwise(surrogate))
     words = F.split(value, " ")
-    named = F.concat_ws(" ", F.get(words, F.lit(0)), F.when(F.size(words) > 2, _first_name(key, form)), surrogate)
+    name = F.concat_ws(" ", F.when(F.size(words) > 2, _first_name(key, form)), surrogate)
+    capitals = F.get(words, F.size(words) - 1).rlike(r"^[^\p{Ll}]+$")
+    named = F.concat_ws(" ", F.get(words, F.lit(0)), F.when(capitals, F.upper(name)).otherwise(name))
     # A country code that the normal form leaves out stays.
     code = F.when(F.length(F.regexp_replace(value, r"\D", "")) > F.length(form), F.lit("1")).otherwise("")
     number = F.array_join(F.zip_with(
@@ -175,7 +182,8 @@ def surrogates(values: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``doc_id, text, n_entities``: every text with surrogates for its personal data.
 
-    The same key gives the same surrogates for the same corpus. A surname alone
+    The same key gives the same surrogates for the same corpus. People are found
+    by a title before their name; names without one stay. A surname alone
     means the person of that surname and gender whom the text also names in full,
     if there is just one. Null texts stay
     null, texts without entities stay as they are, repeated rows are treated alike.
@@ -207,6 +215,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         "doc_id", "text", F.lit(0).cast("long").alias("n_entities")).union(replaced)
 
 
-def documents_without_personal_data(spark: SparkSession, data_dir: str, key: str = "corpus") -> DataFrame:
-    """The whole ``documents`` table with surrogates for personal data."""
-    return replace_personal_data(read_table(spark, data_dir, "documents"), key)
+def documents_without_personal_data(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """The whole ``documents`` table with surrogates for personal data.
+
+    Whoever knows the key can tell which surrogate stands for whom. Without one,
+    a random key is used and thrown away.
+    """
+    return replace_personal_data(read_table(spark, data_dir, "documents"), key or secrets.token_hex(32))
