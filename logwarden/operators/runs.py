@@ -101,3 +101,34 @@ def visit_funnel(logs: DataFrame, stages=DEFAULT_STAGES, rules=DEFAULT_RULES, ga
                  F.col(f"stage_{i}").alias("visits"),
                  F.coalesce(share_pct(f"stage_{i}", "stage_0"), F.lit(0.0)).alias("pct"))
         for i, (step, stage, url) in enumerate(stages)])))
+
+
+def page_flow(logs: DataFrame, rules=DEFAULT_RULES, gap: int = 1800) -> DataFrame:
+    """(from_url, to_url, moves, pct): how clean visits go from page to page.
+
+    A visit enters with a move from NULL and leaves with one to NULL. ``pct`` is
+    the share of all moves with that ``from_url``. Rows at one time are taken in
+    order of their url. Moves inside a slot and moves between slots are counted
+    apart, so no client's rows have to be in one order.
+    """
+    rows = clean_traffic(logs, rules).where(
+        F.col("ip").isNotNull() & F.col("url").isNotNull() & F.col("time").isNotNull()).select(
+        "ip", slot_of(gap).alias("slot"), F.struct("time", "url").alias("row"))
+    move = lambda start, end: F.struct(start.alias("from_url"), end.alias("to_url"))
+    nothing = F.lit(None).cast("string")
+    inside = Window.partitionBy("ip", "slot").orderBy("row")
+    within = rows.select(F.col("row.url").alias("from_url"), F.lead("row.url").over(inside).alias("to_url")).where(
+        "to_url IS NOT NULL")
+
+    slots = rows.groupBy("ip", "slot").agg(F.min("row").alias("first_row"), F.max("row").alias("last_row"))
+    order = Window.partitionBy("ip").orderBy("slot")
+    slots = slots.withColumns({"before": F.lag("last_row").over(order), "ends": F.lead("slot").over(order).isNull()})
+    before = F.col("before")
+    pause = F.unix_micros("first_row.time") - F.unix_micros("before.time")
+    first, last = F.col("first_row.url"), F.col("last_row.url")
+    between = slots.select(F.inline(F.array_compact(F.array(
+        F.when(pause <= gap * MICROS, move(before["url"], first)).otherwise(move(nothing, first)),
+        F.when(pause > gap * MICROS, move(before["url"], nothing)),
+        F.when(F.col("ends"), move(last, nothing))))))
+    moves = within.union(between).groupBy("from_url", "to_url").agg(F.count(F.lit(1)).alias("moves"))
+    return moves.withColumn("pct", share_pct("moves", F.sum("moves").over(Window.partitionBy("from_url"))))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,10 +11,12 @@ from logwarden.functions.geo import pseudo_geo
 from logwarden.functions.labels import status_label
 from logwarden.functions.metrics import gauge_max, share_pct
 from logwarden.operators.detect import (blocklist_detail, flagged_ips, intruder_ips,
-                                        offenders, scraper_ips, to_join)
+                                        offenders, scanner_ips, scraper_ips, to_join)
 from logwarden.operators.filters import filter_status
 from logwarden.rules import DEFAULT_RULES, INTRUSION_RULES
 
+# Paths that a shop should never serve: administration, settings and backups.
+EXPOSED_PATHS = ("/admin", "/.env", "/config.php", "/wp-login.php", "/backup.zip")
 # Display labels of the status mix, used when no labels table is given.
 DEFAULT_STATUS_LABELS = {
     200: "200 (OK)",
@@ -126,3 +130,51 @@ def status_distribution(logs: DataFrame, labels: DataFrame | None = None) -> Dat
     total = counts.select(F.sum("count")).scalar()
     return with_label.select("status", "label", "count",
                              share_pct(F.col("count"), total).alias("pct"))
+
+
+def path_threats(logs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
+    """(url, requests, attacked, intruder_ips, scraped, scraper_ips) of every attacked or scraped path.
+
+    ``attacked`` counts failed requests of intruders, ``scraped`` successful ones
+    of scrapers. Only rows of flagged clients are counted per client.
+    """
+    intrusion = [r for r in rules if r.name in {i.name for i in INTRUSION_RULES}]
+    flag = lambda chosen: reduce(lambda a, b: a | b, [F.col(r.flag_col) for r in chosen], F.lit(False))
+    clients = to_join(flagged_ips(logs, rules).select(
+        "ip", flag(intrusion).alias("intruder"), flag([r for r in rules if r not in intrusion]).alias("scraper")))
+    attacked = F.col("intruder") & F.col("status").isin([r.status for r in intrusion])
+    scraped = F.col("scraper") & F.col("status").isin([r.status for r in rules if r not in intrusion])
+    with_url = logs.where(F.col("url").isNotNull())
+    per_client = with_url.join(clients, "ip").where(attacked | scraped).groupBy("url", "ip").agg(
+        F.count_if(attacked).alias("attacked"), F.count_if(scraped).alias("scraped"))
+    threats = per_client.groupBy("url").agg(
+        F.sum("attacked").alias("attacked"), F.count_if(F.col("attacked") > 0).alias("intruder_ips"),
+        F.sum("scraped").alias("scraped"), F.count_if(F.col("scraped") > 0).alias("scraper_ips"))
+    requests = with_url.groupBy("url").agg(F.count(F.lit(1)).alias("requests"))
+    return threats.join(requests, "url").select(
+        "url", "requests", "attacked", "intruder_ips", "scraped", "scraper_ips")
+
+
+def successful_attacks(logs: DataFrame, threshold: int = 10, exposed=EXPOSED_PATHS) -> DataFrame:
+    """(kind, ip, url, succeeded_at, failures): attacks that got through.
+
+    ``guessed_password``: a successful request after more than ``threshold``
+    failed logins at the same url since the client's success before it there.
+    ``exposed_path``: a successful request for one of the ``exposed`` paths by a
+    client with more than ``threshold`` not-found responses. Equal times count
+    once, and only clients with enough failures are looked at.
+    """
+    timed = logs.where(F.col("ip").isNotNull() & F.col("url").isNotNull() & F.col("time").isNotNull())
+    failed, ok = F.col("status") == 401, F.col("status") == 200
+    pairs = timed.where(failed).groupBy("ip", "url").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > threshold)
+    moments = timed.where(failed | ok).join(to_join(pairs.select("ip", "url")), ["ip", "url"], "left_semi").groupBy(
+        "ip", "url", "time").agg(F.count_if(failed).alias("failures"), F.max(F.when(ok, F.col("time"))).alias("success"))
+    onwards = Window.partitionBy("ip", "url").orderBy("time").rowsBetween(0, Window.unboundedFollowing)
+    guessed = (moments.withColumn("succeeded_at", F.first("success", ignorenulls=True).over(onwards))
+               .where(F.col("succeeded_at").isNotNull()).groupBy("ip", "url", "succeeded_at")
+               .agg(F.sum("failures").alias("failures")).where(F.col("failures") > threshold))
+    scanners = to_join(scanner_ips(logs, threshold).withColumnRenamed("count", "failures"))
+    opened = timed.where(ok & F.col("url").isin(*exposed)).select("ip", "url", F.col("time").alias("succeeded_at")).distinct()
+    columns = ["ip", "url", "succeeded_at", "failures"]
+    return guessed.select(F.lit("guessed_password").alias("kind"), *columns).union(
+        opened.join(scanners, "ip").select(F.lit("exposed_path").alias("kind"), *columns))

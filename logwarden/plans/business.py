@@ -94,6 +94,21 @@ SELECT step, stage, url, visits,
 FROM counted
 """
 
+PAGE_FLOW_SQL = f"""
+WITH {CLEAN_CTE}, timed AS (
+  SELECT ip, url, time, row_number() OVER (PARTITION BY ip ORDER BY time, url) AS place FROM clean
+  WHERE ip IS NOT NULL AND url IS NOT NULL AND time IS NOT NULL
+), pairs AS (
+  SELECT a.ip, a.url AS from_url, b.url AS to_url, b.time - a.time <= INTERVAL 30 MINUTE AS joined
+  FROM timed a FULL JOIN timed b ON b.ip = a.ip AND b.place = a.place + 1
+), moves AS (
+  SELECT from_url, to_url FROM pairs WHERE joined
+  UNION ALL SELECT from_url, NULL FROM pairs WHERE joined IS NOT TRUE AND from_url IS NOT NULL
+  UNION ALL SELECT NULL, to_url FROM pairs WHERE joined IS NOT TRUE AND to_url IS NOT NULL
+), counted AS (SELECT from_url, to_url, count(*) AS moves FROM moves GROUP BY ALL)
+SELECT from_url, to_url, moves, (moves * 100.0 / sum(moves) OVER (PARTITION BY from_url))::DOUBLE AS pct FROM counted
+"""
+
 # For each day, clients are blocked by what was stored before its end.
 CONVERSION_RESTATEMENT_SQL = f"""
 WITH {CLEAN_CTE}, days AS (
@@ -179,3 +194,8 @@ def visit_funnel(spark: SparkSession, data_dir: str, gap: int = 1800) -> DataFra
 def conversion_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's conversion as known at the day's end, beside the figures known now."""
     return business.conversion_restatement(read_access_log(spark, data_dir), read_rules(spark, data_dir))
+
+
+def page_flow(spark: SparkSession, data_dir: str, gap: int = 1800) -> DataFrame:
+    """Where clean visits enter the shop, which page they open next and where they leave."""
+    return runs.page_flow(read_access_log(spark, data_dir), read_rules(spark, data_dir), gap)

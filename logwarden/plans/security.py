@@ -218,3 +218,48 @@ def blocklist_upsert(spark: SparkSession, data_dir: str, run_at=None,
     merged = blocklists.blocklist_upsert(logs, stored, run_at, read_rules(spark, data_dir))
     blocklists.store_blocklist(spark, merged, store)
     return read_published(spark, store, "blocklist")
+
+
+PATH_THREATS_SQL = """
+WITH flags AS (
+  SELECT ip, count(*) FILTER (WHERE status = 401) > 10 OR count(*) FILTER (WHERE status = 404) > 10 AS intruder,
+         count(*) FILTER (WHERE status = 200) > 30 AS scraper
+  FROM access_log WHERE ip IS NOT NULL GROUP BY ip
+), marked AS (
+  SELECT l.url, l.ip, coalesce(f.intruder AND l.status IN (401, 404), false) AS attacked,
+         coalesce(f.scraper AND l.status = 200, false) AS scraped
+  FROM access_log l LEFT JOIN flags f ON f.ip = l.ip WHERE l.url IS NOT NULL)
+SELECT url, count(*) AS requests, count(*) FILTER (WHERE attacked) AS attacked,
+       count(DISTINCT ip) FILTER (WHERE attacked) AS intruder_ips, count(*) FILTER (WHERE scraped) AS scraped,
+       count(DISTINCT ip) FILTER (WHERE scraped) AS scraper_ips
+FROM marked GROUP BY url HAVING bool_or(attacked OR scraped)
+"""
+
+SUCCESSFUL_ATTACKS_SQL = """
+WITH success AS (
+  SELECT DISTINCT ip, url, time FROM access_log
+  WHERE status = 200 AND ip IS NOT NULL AND url IS NOT NULL AND time IS NOT NULL
+), since AS (
+  SELECT *, lag(time) OVER (PARTITION BY ip, url ORDER BY time) AS before FROM success
+), guessed AS (
+  SELECT s.ip, s.url, s.time, count(*) AS failures
+  FROM since s JOIN access_log l ON l.ip = s.ip AND l.url = s.url AND l.status = 401 AND l.time <= s.time
+    AND (s.before IS NULL OR l.time > s.before)
+  GROUP BY ALL HAVING count(*) > 10
+), scanners AS (
+  SELECT ip, count(*) AS failures FROM access_log WHERE status = 404 GROUP BY ip HAVING count(*) > 10)
+SELECT 'guessed_password' AS kind, ip, url, time AS succeeded_at, failures FROM guessed
+UNION ALL
+SELECT 'exposed_path', s.ip, s.url, s.time, c.failures FROM success s JOIN scanners c ON c.ip = s.ip
+WHERE s.url IN ('/admin', '/.env', '/config.php', '/wp-login.php', '/backup.zip')
+"""
+
+
+def path_threats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each path's traffic is intrusion attempts and scraping, and from how many clients."""
+    return security.path_threats(read_access_log(spark, data_dir))
+
+
+def successful_attacks(spark: SparkSession, data_dir: str, threshold: int = 10) -> DataFrame:
+    """Passwords guessed after many failed logins, and vulnerable paths that answered a scanner."""
+    return security.successful_attacks(read_access_log(spark, data_dir), threshold)

@@ -49,6 +49,9 @@ CASES = {
     "attack_incidents": (windows.attack_incidents, windows.ATTACK_INCIDENTS_SQL),
     "blocking_impact": (windows.blocking_impact, windows.BLOCKING_IMPACT_SQL),
     "client_anomaly_scores": (windows.client_anomaly_scores, windows.CLIENT_ANOMALY_SCORES_SQL),
+    "page_flow": (business.page_flow, business.PAGE_FLOW_SQL),
+    "path_threats": (security.path_threats, security.PATH_THREATS_SQL),
+    "successful_attacks": (security.successful_attacks, security.SUCCESSFUL_ATTACKS_SQL),
     "visit_funnel": (business.visit_funnel, business.VISIT_FUNNEL_SQL),
     "conversion_restatement": (business.conversion_restatement, business.CONVERSION_RESTATEMENT_SQL),
     "detection_quality": (evaluation.detection_quality, evaluation.DETECTION_QUALITY_SQL),
