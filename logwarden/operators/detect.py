@@ -89,8 +89,8 @@ def blocklist(logs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     return flagged_ips(logs, rules).select("ip")
 
 
-def to_join(clients: DataFrame) -> DataFrame:
-    """The same clients, ready to be joined with the log on ``ip``.
+def to_join(clients: DataFrame, key: str = "ip") -> DataFrame:
+    """The same clients, ready to be joined with the log on ``ip`` or another ``key`` of text.
 
     They are stored and measured first. A list within
     ``MAX_BROADCAST_ROWS`` and ``MAX_BROADCAST_BYTES`` is broadcast, so the log is filtered where it is
@@ -100,10 +100,10 @@ def to_join(clients: DataFrame) -> DataFrame:
     computed anew.
     """
     stored = clients.checkpoint()
-    rows, size = stored.agg(F.count(F.lit(1)), F.sum(F.octet_length("ip"))).first()
+    rows, size = stored.agg(F.count(F.lit(1)), F.sum(F.octet_length(key))).first()
     if rows <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES:
         return F.broadcast(stored)
-    return stored.withColumn("ip", F.concat("ip", F.lit("")))
+    return stored.withColumn(key, F.concat(key, F.lit("")))
 
 
 def intruder_ips(logs: DataFrame, rules=INTRUSION_RULES) -> DataFrame:

@@ -28,13 +28,16 @@ def validate_messages(raw: DataFrame) -> DataFrame:
                           "reason")
 
 
-def check_messages(raw: DataFrame) -> DataFrame:
+def check_messages(raw: DataFrame, lenient: bool = False) -> DataFrame:
     """(partition, offset, value, the five parsed log columns, reason NULL when valid).
 
+    ``lenient`` allows numbers written as text (see ``decode_messages``).
+
     The payload is parsed once; only plain columns leave this step, so the
     result is cheap to cache and reuse for several outputs.
     """
-    return decode_messages(raw, "value", ["partition", "offset", "value"], with_reason=True)
+    return decode_messages(raw, "value", ["partition", "offset", "value"], with_reason=True,
+                           lenient=lenient)
 
 
 def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

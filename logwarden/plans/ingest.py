@@ -14,9 +14,11 @@ from logwarden.schema import LOG_COLUMNS
 from logwarden.session import scratch_dir
 from logwarden.sources.growing import append_growing, read_growing
 from logwarden.sources.lake import read_lake, read_parquet_lake, write_lake, write_parquet_by_date
+from logwarden.sources.published import current_version
 from logwarden.sources.tables import read_access_log, stream_path, table_path
 from logwarden.sources.topic import publish_to_backlog, read_backlog, stream_backlog
 from logwarden.streaming import ingest as stream_ingest
+from logwarden.streaming.quarantine import quarantine_messages, review_quarantine
 from logwarden.streaming.rollups import RollupStore
 from logwarden.streaming.rollups import batch_rollups as rollups_of
 from logwarden.streaming.runner import drain
@@ -130,6 +132,34 @@ WITH v AS ({VALIDATE_MESSAGES_SQL})
 SELECT partition, "offset", reason FROM v WHERE NOT is_valid
 """
 
+# Status as text of digits and time as text of ten digits (Unix seconds) are understood as well.
+REPROCESS_QUARANTINE_SQL = f"""
+WITH {PARSED_MESSAGES_CTE}, v AS ({VALIDATE_MESSAGES_SQL}), w AS (
+  SELECT partition, "offset", o, ip, url, method,
+         coalesce(status, CASE WHEN json_type(o, '$.status') = 'VARCHAR'
+                                AND regexp_full_match(json_extract_string(o, '$.status'), '[0-9]+')
+                               THEN TRY_CAST(json_extract_string(o, '$.status') AS INTEGER) END) AS status,
+         coalesce(time, CASE WHEN json_type(o, '$.time') = 'VARCHAR'
+                              AND regexp_full_match(json_extract_string(o, '$.time'), '[0-9]{{10}}')
+                             THEN to_timestamp(CAST(json_extract_string(o, '$.time') AS BIGINT)) END) AS time
+  FROM parsed JOIN v USING (partition, "offset") WHERE NOT is_valid
+), r AS (
+  SELECT *, CASE WHEN o IS NULL THEN 'not_json'
+         WHEN coalesce(json_type(o, '$.ip') <> 'NULL' AND ip IS NULL, false)
+           OR coalesce(json_type(o, '$.url') <> 'NULL' AND url IS NULL, false)
+           OR coalesce(json_type(o, '$.method') <> 'NULL' AND method IS NULL, false)
+           OR coalesce(json_type(o, '$.status') <> 'NULL' AND status IS NULL, false)
+           OR coalesce(json_type(o, '$.time') <> 'NULL' AND time IS NULL, false) THEN 'bad_type'
+         WHEN ip IS NULL OR url IS NULL OR method IS NULL OR status IS NULL OR time IS NULL THEN 'missing_field'
+    END AS reason
+  FROM w)
+SELECT partition, "offset", reason IS NULL AS recovered, reason,
+       CASE WHEN reason IS NULL THEN ip END AS ip, CASE WHEN reason IS NULL THEN url END AS url,
+       CASE WHEN reason IS NULL THEN method END AS method, CASE WHEN reason IS NULL THEN status END AS status,
+       CASE WHEN reason IS NULL THEN time END AS time
+FROM r
+"""
+
 # Two more text fields of each message; rows of the older lake lack them.
 EVOLVE_LAKE_SCHEMA_SQL = f"""
 WITH {PARSED_MESSAGES_CTE}
@@ -275,6 +305,20 @@ def ingest_loss_check(spark: SparkSession, data_dir: str, work: str | None = Non
     return ingest.delivery_check(sent, stored)
 
 
+def reprocess_quarantine(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """A lenient second reading of every rejected message; those now understood move to the lake.
+
+    The first run with a ``work`` folder puts the topic's invalid messages into
+    ``work/quarantine`` and its valid ones into ``work/lake``. Later runs review what is still in quarantine.
+    """
+    work = work or scratch_dir(spark, "quarantine")
+    if current_version(spark, f"{work}/quarantine") is None:
+        checked = ingest.check_messages(_backlog(spark, data_dir)).checkpoint()
+        valid = checked.where("reason IS NULL").select(*LOG_COLUMNS, F.current_timestamp().alias("ingested_at"))
+        write_lake(valid, f"{work}/lake/batch_id=0", "parquet", mode="overwrite")
+        quarantine_messages(checked.where("reason IS NOT NULL"), f"{work}/quarantine")
+    return review_quarantine(spark, f"{work}/quarantine", f"{work}/lake")
+
 
 def evolve_lake_schema(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
     """The five-column lake, then all messages with their browser and referrer: one lake under one schema."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden.operators import blocklists, filters, security
+from logwarden.operators import blocklists, campaigns, filters, security
 from logwarden.plans.detection import FLAGGED_CTE, INTRUDER_IPS_SQL
 from logwarden.session import scratch_dir
 from logwarden.sources.published import current_version, read_published
@@ -263,3 +263,48 @@ def path_threats(spark: SparkSession, data_dir: str) -> DataFrame:
 def successful_attacks(spark: SparkSession, data_dir: str, threshold: int = 10) -> DataFrame:
     """Passwords guessed after many failed logins, and vulnerable paths that answered a scanner."""
     return security.successful_attacks(read_access_log(spark, data_dir), threshold)
+
+
+HIDDEN_ATTACKERS_SQL = """
+WITH flags AS (
+  SELECT ip, count(*) FILTER (WHERE status = 401) > 10 OR count(*) FILTER (WHERE status = 404) > 10 AS intruder,
+         count(*) FILTER (WHERE status = 200) > 30 AS scraper
+  FROM access_log WHERE ip IS NOT NULL GROUP BY ip
+), rows AS (
+  SELECT l.ip, url, status, intruder, scraper FROM access_log l JOIN flags f ON f.ip = l.ip
+  WHERE url IS NOT NULL AND status IS NOT NULL
+), kinds AS (
+  SELECT url, status, count(DISTINCT ip) FILTER (WHERE intruder) / count(DISTINCT ip) AS share FROM rows GROUP BY ALL)
+SELECT ip, count(*) AS requests, avg(share) AS avg_share, max(share) AS max_share
+FROM rows JOIN kinds USING (url, status) WHERE NOT intruder AND NOT scraper GROUP BY ip
+"""
+
+COORDINATED_ATTACKERS_SQL = """
+WITH RECURSIVE intruders AS (
+  SELECT ip FROM access_log WHERE ip IS NOT NULL GROUP BY ip
+  HAVING count(*) FILTER (WHERE status = 401) > 10 OR count(*) FILTER (WHERE status = 404) > 10
+), t AS (
+  SELECT DISTINCT ip, url, epoch_us(time) // 3600000000 AS hour FROM access_log JOIN intruders USING (ip)
+  WHERE status IN (401, 404) AND url IS NOT NULL AND time IS NOT NULL
+), n AS (SELECT ip, count(*) AS n FROM t GROUP BY ip
+), shared AS (
+  SELECT a.ip, b.ip AS other, count(*) AS both_have FROM t a JOIN t b USING (url, hour) WHERE a.ip <> b.ip GROUP BY ALL
+), links AS (
+  SELECT s.ip, s.other FROM shared s JOIN n a ON a.ip = s.ip JOIN n b ON b.ip = s.other
+  WHERE both_have * 2 >= a.n + b.n - both_have
+), reached AS (
+  SELECT ip, ip AS other FROM intruders
+  UNION SELECT r.ip, l.other FROM reached r JOIN links l ON l.ip = r.other)
+SELECT r.ip, min(other) AS group_id, count(*) AS members, coalesce(any_value(n.n), 0) AS targets
+FROM reached r LEFT JOIN n ON n.ip = r.ip GROUP BY r.ip
+"""
+
+
+def hidden_attackers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the requests of each client that isn't blocked are those that intruders make."""
+    return campaigns.hidden_attackers(read_access_log(spark, data_dir))
+
+
+def coordinated_attackers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intruders grouped by the paths that they attack in the same hours."""
+    return campaigns.coordinated_attackers(read_access_log(spark, data_dir))

@@ -51,6 +51,8 @@ CASES = {
     "client_anomaly_scores": (windows.client_anomaly_scores, windows.CLIENT_ANOMALY_SCORES_SQL),
     "page_flow": (business.page_flow, business.PAGE_FLOW_SQL),
     "path_threats": (security.path_threats, security.PATH_THREATS_SQL),
+    "hidden_attackers": (security.hidden_attackers, security.HIDDEN_ATTACKERS_SQL),
+    "coordinated_attackers": (security.coordinated_attackers, security.COORDINATED_ATTACKERS_SQL),
     "successful_attacks": (security.successful_attacks, security.SUCCESSFUL_ATTACKS_SQL),
     "visit_funnel": (business.visit_funnel, business.VISIT_FUNNEL_SQL),
     "conversion_restatement": (business.conversion_restatement, business.CONVERSION_RESTATEMENT_SQL),
@@ -67,6 +69,7 @@ CASES = {
     "late_arrivals": (ingest.late_arrivals, ingest.LATE_ARRIVALS_SQL),
     "batch_rollups": (ingest.batch_rollups, ingest.BATCH_ROLLUPS_SQL),
     "lake_to_parquet": (ingest.lake_to_parquet, ingest.LAKE_TO_PARQUET_SQL),
+    "reprocess_quarantine": (ingest.reprocess_quarantine, ingest.REPROCESS_QUARANTINE_SQL),
     "evolve_lake_schema": (ingest.evolve_lake_schema, ingest.EVOLVE_LAKE_SCHEMA_SQL),
     "ingest_into_existing_lake": (ingest.ingest_into_existing_lake, ingest.INGEST_INTO_EXISTING_LAKE_SQL),
     "compacted_rollups": (ingest.compacted_rollups, ingest.ROLLUP_REFRESH_SQL),
