@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logwarden.schema import LAKE_SCHEMA
 from logwarden.session import scratch_dir
 from logwarden.sources.tables import read_access_log, read_rules, stream_path
-from logwarden.streaming import alerts, live_metrics, traffic
+from logwarden.streaming import alerts, floods, live_metrics, traffic
 from logwarden.streaming.runner import drain
 
 LIVE_METRICS_STREAM_SQL = """
@@ -63,6 +63,22 @@ SELECT to_timestamp(epoch_us(time) // 1000000) AS time_sec, count(*) AS requests
 FROM access_log WHERE time IS NOT NULL GROUP BY 1
 """
 
+FLOOD_WATCH_SQL = """
+WITH rows AS (
+  SELECT ip, ingested_at, time_bucket(INTERVAL 1 MINUTE, least(time, ingested_at)) AS window_start
+  FROM access_log WHERE time IS NOT NULL
+), m AS (
+  SELECT window_start, count(*) AS requests, count(DISTINCT ip) AS clients FROM rows
+  WHERE ingested_at <= window_start + INTERVAL 2 MINUTE GROUP BY 1
+), u AS (
+  SELECT *, coalesce(sum(requests) OVER (ORDER BY window_start
+    RANGE BETWEEN INTERVAL 60 MINUTE PRECEDING AND INTERVAL 1 MINUTE PRECEDING), 0) / 60.0 AS usual
+  FROM m)
+SELECT window_start, requests, clients, CAST(usual AS DOUBLE) AS usual,
+       CAST(CASE WHEN usual > 0 THEN requests / usual END AS DOUBLE) AS ratio
+FROM u
+"""
+
 
 def log_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None):
     """The access log of a data folder as a file stream with the lake schema."""
@@ -122,3 +138,11 @@ def stream_tumbling_offenders(spark: SparkSession, data_dir: str,
                                            f"{work}/checkpoint", read_rules(spark, data_dir),
                                            available_now=True))
     return spark.read.parquet(f"{work}/out")
+
+
+def flood_watch(spark: SparkSession, data_dir: str, lateness: int = 60, work: str | None = None) -> DataFrame:
+    """How far each minute of traffic lies above the hour before it; the last minutes, still open, as they stand."""
+    work = work or scratch_dir(spark, "floods")
+    drain(floods.watch_floods(log_stream(spark, data_dir), f"{work}/out", f"{work}/checkpoint", lateness,
+                              available_now=True))
+    return floods.read_floods(spark, f"{work}/out", read_access_log(spark, data_dir), lateness)

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from logwarden.plans import business, detection, evaluation, ingest, security, traffic, windows
+from logwarden.plans import business, detection, evaluation, ingest, security, streams, traffic, windows
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -69,6 +69,7 @@ CASES = {
     "late_arrivals": (ingest.late_arrivals, ingest.LATE_ARRIVALS_SQL),
     "batch_rollups": (ingest.batch_rollups, ingest.BATCH_ROLLUPS_SQL),
     "lake_to_parquet": (ingest.lake_to_parquet, ingest.LAKE_TO_PARQUET_SQL),
+    "flood_watch": (streams.flood_watch, streams.FLOOD_WATCH_SQL),
     "reprocess_quarantine": (ingest.reprocess_quarantine, ingest.REPROCESS_QUARANTINE_SQL),
     "evolve_lake_schema": (ingest.evolve_lake_schema, ingest.EVOLVE_LAKE_SCHEMA_SQL),
     "ingest_into_existing_lake": (ingest.ingest_into_existing_lake, ingest.INGEST_INTO_EXISTING_LAKE_SQL),
