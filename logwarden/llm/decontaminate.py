@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logwarden.llm.tables import broadcast_if_small
 from logwarden.sources.tables import read_table
 
 MASKS = ("111011", "110111")
@@ -26,6 +27,8 @@ SPAN = 6
 UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 # Rows of a broadcast part of the benchmark; a larger benchmark is searched part by part.
 SEEDS_AT_ONCE = 500_000
+# Most documents with a hit whose ids are broadcast, so that no other document's words are shuffled.
+MAX_BROADCAST_DOCS = 500_000
 
 
 def _normal_words(text: Column) -> Column:
@@ -61,6 +64,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_share: float =
     words stand in many texts by chance, so they match only documents that
     consist of them; repeated rows don't repeat pairs.
     """
+    docs = docs.select("doc_id", "text")
     items = benchmark.select("item_id", _normal_words(F.col("text")).alias("words")).distinct()
     texts = docs.select("doc_id", _normal_words(F.col("text")).alias("words"))
     seeds = _seeds(items, "item_id").withColumnRenamed("at", "item_at")
@@ -69,13 +73,15 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_share: float =
     hits = reduce(DataFrame.union, [
         places.join(F.broadcast(seeds.where(F.pmod("seed", F.lit(parts)) == part) if parts > 1 else seeds), "seed")
         for part in range(parts)])
-    laid = hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("start")).distinct()
+    laid = hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("start")).distinct().checkpoint()
+    hit = broadcast_if_small(laid.select("doc_id").distinct().checkpoint(), MAX_BROADCAST_DOCS)
+    hit_texts = docs.join(hit, "doc_id", "left_semi").select("doc_id", _normal_words(F.col("text")).alias("words"))
     along = Window.partitionBy("doc_id", "item_id").orderBy("start")
     apart = F.coalesce(F.col("start") - F.lag("start").over(along) > stretch_words, F.lit(False)).cast("int")
     laid = laid.withColumn("apart", apart).withColumn("passage", F.sum("apart").over(along))
     same = F.filter(F.sequence(F.lit(0), F.size("item") - 1),
                     lambda k: F.get("words", F.col("start") + k) == F.get("item", k))
-    marked = (laid.join(items.withColumnRenamed("words", "item"), "item_id").join(texts, "doc_id")
+    marked = (laid.join(items.withColumnRenamed("words", "item"), "item_id").join(hit_texts, "doc_id")
               .select("doc_id", "item_id", "passage", F.size("item").alias("size"), F.explode(same).alias("place"))
               .groupBy("doc_id", "item_id", "passage", "size").agg(F.array_sort(F.collect_set("place")).alias("places")))
     enough = math.ceil(min_share * stretch_words)

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 import xxhash
 
-from logwarden.llm import components, decontaminate, hashing, repeats, simhash
+from logwarden.llm import decontaminate, hashing, repeats, simhash
+from logwarden.operators import components
 
 SCHEMA = "doc_id long, text string, id long, component long"
 WORDS = [f"w{i}" for i in range(40)]
