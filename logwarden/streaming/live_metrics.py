@@ -10,13 +10,14 @@ streaming aggregate:
   cheap);
 * in update mode each micro-batch emits the clients it touched plus the
   global totals;
-* blocking is monotone (counts only grow), so the sink keeps a small table of
-  blocked clients with their latest counts and publishes, per batch,
-  ``totals - hits of blocked clients``.
-
-Per-batch work is proportional to the batch plus the blocked set, never to the
-history; state lives in the checkpointed state store, and a replayed batch
-rewrites the same versions from the same predecessors.
+* blocking is monotone (counts only grow), so the sink publishes, per batch,
+  ``totals - hits of blocked clients``. It stores the counts of those blocked
+  clients that the batch changed, and adds to the last totals what they gained.
+
+What they had before is looked up in the stored counts: a snapshot of all
+blocked clients, and the batches since. Every ``SNAPSHOT_EVERY`` batches a new
+snapshot is written. State lives in the checkpointed state store, and a replayed
+batch rewrites the same versions from the same predecessors.
 """
 
 from __future__ import annotations
@@ -30,11 +31,13 @@ from pyspark.sql.streaming import StreamingQuery
 from logwarden.functions.metrics import safe_pct
 from logwarden.operators.business import SHOP_PAGES
 from logwarden.rules import DEFAULT_RULES
-from logwarden.streaming.publish import batch_path, latest_version, write_version
+from logwarden.streaming.publish import batch_path, latest_version, stored_batches, write_version
 from logwarden.streaming.runner import DEFAULT_TRIGGER, with_trigger
 
 OK = 200
 PER_IP, GLOBAL = 0, 1
+# Batches whose changes of blocked clients are read one by one before they are merged.
+SNAPSHOT_EVERY = 50
 
 
 def _count_columns(rules, pages) -> list[str]:
@@ -73,53 +76,64 @@ def live_metrics(log_stream: DataFrame, out: str, checkpoint: str, rules=DEFAULT
     counts = _count_columns(rules, pages)
     metrics = metric_names(rules, pages)
     page_names = [name for name, _ in pages]
+    names = metrics + [f"all_{c}" for c in counts]
 
-    # The sink runs on the driver: it remembers the batch it published last, so
-    # a normal batch reads its predecessor directly; only the first batch after
-    # a (re)start looks the predecessor up among the published versions.
+    # The sink runs on the driver: it remembers the totals that it published last and
+    # which batches it must look into. Only the first batch after a (re)start looks them up.
     last: dict = {}
 
-    def predecessor(spark: SparkSession, batch_id: int):
-        if last.get("batch") is not None and last["batch"] < batch_id:
-            return last["batch"], last["all"]
+    def start_from(spark: SparkSession, batch_id: int) -> None:
         before = latest_version(spark, f"{out}/totals", before=batch_id)
-        if before is None:
-            return None, {c: 0 for c in counts}
-        return int(before["batch_id"]), {c: int(before[f"all_{c}"]) for c in counts}
+        last["totals"] = before.asDict() if before else dict.fromkeys(names, 0)
+        earlier = lambda folder: sorted(n for n in stored_batches(spark, f"{out}/{folder}") if n < batch_id)
+        last["snapshot"] = (earlier("snapshots") or [None])[-1]
+        last["changes"] = [n for n in earlier("blocked") if last["snapshot"] is None or n > last["snapshot"]]
+
+    def stored(spark: SparkSession) -> DataFrame:
+        """The latest stored counts of every blocked client, one row or more for each."""
+        paths = [batch_path(f"{out}/blocked", n) for n in last["changes"]]
+        if last["snapshot"] is not None:
+            paths.append(batch_path(f"{out}/snapshots", last["snapshot"]))
+        empty = spark.createDataFrame([], ", ".join(["ip string", *[f"{c} long" for c in counts]]))
+        return spark.read.schema(empty.schema).parquet(*paths) if paths else empty
+
+    def newest(rows: DataFrame) -> DataFrame:
+        # Counts only grow, so the largest value is the latest one.
+        return rows.groupBy("ip").agg(*[F.max(c).alias(c) for c in counts])
+
+    def standing(clients: DataFrame) -> dict[str, int]:
+        """How many clients each rule flags, all of them, and their page hits."""
+        return clients.agg(
+            *[F.count_if(r.flag()).alias(f"{r.name}_ips") for r in rules], F.count(F.lit(1)).alias("blocked_ips"),
+            *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in page_names]).first().asDict()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if not last:
+            start_from(spark, batch_id)
         batch = batch.persist()
         try:
-            glob = batch.where(F.col("kind") == GLOBAL).collect()
-            prev_id, prev_all = predecessor(spark, batch_id)
-            totals = {c: int(glob[0][c]) for c in counts} if glob else dict(prev_all)
-            newly = (batch.where((F.col("kind") == PER_IP) & _blocked_condition(rules))
-                     .select("ip", *counts))
-            if prev_id is not None:
-                previous = spark.read.parquet(batch_path(f"{out}/blocked", prev_id))
-                newly = newly.unionByName(previous.select("ip", *counts))
-            # Counts only grow, so the largest value is the latest one.
-            blocked = newly.groupBy("ip").agg(*[F.max(c).alias(c) for c in counts]).persist()
-            try:
-                write_version(blocked, f"{out}/blocked", batch_id)
-                agg = blocked.agg(
-                    *[F.count_if(r.flag()).alias(f"{r.name}_ips") for r in rules],
-                    F.count(F.lit(1)).alias("blocked_ips"),
-                    *[F.coalesce(F.sum(n), F.lit(0)).alias(f"blocked_{n}") for n in page_names]
-                ).collect()[0]
-            finally:
-                blocked.unpersist()
-            row = ([totals["requests"]] + [int(agg[f"{r.name}_ips"]) for r in rules]
-                   + [int(agg["blocked_ips"])]
-                   + [totals[n] - int(agg[f"blocked_{n}"]) for n in page_names]
-                   + [totals[c] for c in counts])
-            names = metrics + [f"all_{c}" for c in counts]
-            write_version(spark.createDataFrame([row], ", ".join(f"{m} long" for m in names)),
-                          f"{out}/totals", batch_id)
-            last.update(batch=batch_id, all=totals)
+            glob = batch.where(F.col("kind") == GLOBAL).first()
+            before = last["totals"]
+            totals = {c: int(glob[c]) if glob else before[f"all_{c}"] for c in counts}
+            write_version(batch.where((F.col("kind") == PER_IP) & _blocked_condition(rules)).select("ip", *counts),
+                          f"{out}/blocked", batch_id)
         finally:
             batch.unpersist()
+        changed = spark.read.parquet(batch_path(f"{out}/blocked", batch_id))
+        now, then = standing(changed), standing(newest(stored(spark).join(changed.select("ip"), "ip", "left_semi")))
+        row = {"total_requests": totals["requests"], **{f"all_{c}": totals[c] for c in counts}}
+        for name in [f"{r.name}_ips" for r in rules] + ["blocked_ips"]:
+            row[name] = before[name] + now[name] - then[name]
+        for name in page_names:
+            row[name] = before[name] + totals[name] - before[f"all_{name}"] - (now[name] - then[name])
+        last["changes"].append(batch_id)
+        if len(last["changes"]) >= SNAPSHOT_EVERY:
+            write_version(newest(stored(spark)), f"{out}/snapshots", batch_id)
+            last.update(snapshot=batch_id, changes=[])
+        write_version(spark.createDataFrame([[row[n] for n in names]], ", ".join(f"{n} long" for n in names)),
+                      f"{out}/totals", batch_id)
+        last["totals"] = row
 
     writer = (running_counts(log_stream, rules, pages).writeStream.outputMode("update")
               .foreachBatch(publish).option("checkpointLocation", checkpoint))
