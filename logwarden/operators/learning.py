@@ -23,7 +23,7 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from logwarden.functions.time import floor_minute
 from logwarden.operators.detect import to_join
 from logwarden.operators.evaluate import resolve_labels
+from logwarden.session import scratch_dir
 
 FEATURES = ["log_requests", "log_ok", "log_auth", "log_notfound", "log_5xx", "log_other",
             "auth_share", "notfound_share", "ok_share", "log_urls", "log_active_minutes",
@@ -115,6 +116,16 @@ def _classifier() -> Pipeline:
     ])
 
 
+def _without_summary(model: PipelineModel, folder: str) -> PipelineModel:
+    """The same classifier, stored in ``folder`` and read back, which leaves out its training summary.
+
+    The summary holds the session, and Spark can't send that to tasks once the session has observed metrics.
+    """
+    *prepared, classifier = model.stages
+    classifier.write().save(folder)
+    return PipelineModel([*prepared, LogisticRegressionModel.load(folder)])
+
+
 def attacker_classifier(logs: DataFrame, labels: DataFrame, folds: int = 5,
                         model_path: str | None = None) -> DataFrame:
     """(ip, is_attacker, score, predicted) for every labelled client seen in the log.
@@ -134,8 +145,9 @@ def attacker_classifier(logs: DataFrame, labels: DataFrame, folds: int = 5,
                         .otherwise(F.lit(1.0)))
             .withColumn("fold", _fold("ip", folds))).checkpoint(eager=True)
     scored = []
+    models = scratch_dir(logs.sparkSession, "attacker-folds")
     for k in range(folds):
-        model = _classifier().fit(data.where(F.col("fold") != k))
+        model = _without_summary(_classifier().fit(data.where(F.col("fold") != k)), f"{models}/{k}")
         held_out = model.transform(data.where(F.col("fold") == k))
         scored.append(held_out.select(
             "ip", "is_attacker", vector_to_array("prob")[1].alias("score")))

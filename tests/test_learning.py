@@ -4,6 +4,8 @@ import datetime as dt
 import os
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from logwarden.operators import learning
 from logwarden.sources.tables import read_access_log, read_table
@@ -26,6 +28,19 @@ def test_classifier_held_out_quality_and_saved_model(spark, data_root, workdir):
     assert scored.count() == learning.ip_features(logs).count()
 
 
+def test_classifier_runs_in_a_session_that_has_observed_metrics(spark):
+    seen = Observation()
+    assert spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).count() == 3 and seen.get["n"] == 3
+    t = dt.datetime(2026, 3, 19)
+    # Made-up clients: every other one asks for missing pages only.
+    logs = lake_df(spark, [(f"c{i}", f"/p{j}", "GET", 404 if i % 2 else 200, t + dt.timedelta(seconds=j), 1, t)
+                           for i in range(40) for j in range(3 + i % 5)])
+    labels = spark.createDataFrame([(f"c{i}", bool(i % 2), t) for i in range(40)],
+                                   "ip string, is_attacker boolean, labelled_at timestamp")
+    rows = learning.attacker_classifier(logs, labels).collect()
+    assert len(rows) == 40 and all(r["predicted"] == r["is_attacker"] for r in rows)
+
+
 def test_kmeans_and_forest_cover_every_client(spark):
     t = dt.datetime(2026, 3, 19)
     rows = [(f"v{i}", "/home", "GET", 200, t + dt.timedelta(seconds=i), 1, t) for i in range(300)]
