@@ -12,6 +12,9 @@ from logwarden.operators.components import connected_components
 from logwarden.operators.detect import flagged_ips, intruder_ips, to_join
 from logwarden.rules import DEFAULT_RULES, INTRUSION_RULES
 
+# A kind of request that more clients make is common. There are few such kinds, as each takes so many rows.
+COMMON_CLIENTS = 100_000
+
 
 def hidden_attackers(logs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     """(ip, requests, avg_share, max_share) of every client that no rule blocks.
@@ -19,8 +22,9 @@ def hidden_attackers(logs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     A kind of request is a url with a status. Its share is the part of the
     clients making it that are intruders; a client is scored by the mean and the
     largest share over its requests. Requests are first counted per client and
-    kind. Only kinds that some intruder makes are joined back, as all others
-    have share 0.
+    kind. Shares of common kinds are broadcast, so that the many clients of a
+    popular page never meet in one task. Of the other kinds, only those that some
+    intruder makes are joined back, as the rest have share 0.
     """
     intrusion = {r.name for r in INTRUSION_RULES}
     intruder = reduce(lambda a, b: a | b, [F.col(r.flag_col) for r in rules if r.name in intrusion], F.lit(False))
@@ -28,8 +32,12 @@ def hidden_attackers(logs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     made = (logs.where(F.col("ip").isNotNull() & F.col("url").isNotNull() & F.col("status").isNotNull())
             .groupBy("ip", "url", "status").agg(F.count(F.lit(1)).alias("n")).join(flagged, "ip", "left").checkpoint())
     share = F.count_if("intruder") / F.count(F.lit(1))
-    kinds = to_join(made.groupBy("url", "status").agg(share.alias("share")).where(F.col("share") > 0), "url")
-    scored = made.where(F.col("intruder").isNull()).join(kinds, ["url", "status"], "left").withColumn(
+    kinds = made.groupBy("url", "status").agg(share.alias("share"), F.count(F.lit(1)).alias("clients")).where(
+        (F.col("share") > 0) | (F.col("clients") > COMMON_CLIENTS)).checkpoint()
+    common = F.broadcast(kinds.where(F.col("clients") > COMMON_CLIENTS).drop("clients"))
+    others = to_join(kinds.where(F.col("clients") <= COMMON_CLIENTS).drop("clients"), "url")
+    kind, quiet = ["url", "status"], made.where(F.col("intruder").isNull())
+    scored = quiet.join(common, kind).unionByName(quiet.join(common, kind, "left_anti").join(others, kind, "left")).withColumn(
         "share", F.coalesce("share", F.lit(0.0)))
     return scored.groupBy("ip").agg(
         F.sum("n").alias("requests"), (F.sum(F.col("n") * F.col("share")) / F.sum("n")).alias("avg_share"),

@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+from logwarden.operators import campaigns, detect
 from logwarden.operators.campaigns import coordinated_attackers, hidden_attackers
 from tests.rows import lake_df, lake_rows
 
@@ -47,3 +48,17 @@ def test_quiet_clients_are_scored_by_what_intruders_request(spark):
                       ("unread", None, 404, 1), (None, "/.env", 404, 20)])
     found = {r["ip"]: tuple(r)[1:] for r in hidden_attackers(lake_df(spark, rows)).collect()}
     assert found == {"quiet": (4, 0.375, 0.5), "visitor": (2, 0.0, 0.0)}
+
+
+def test_clients_of_a_popular_page_do_not_meet_in_one_task(spark, monkeypatch):
+    logs = lake_df(spark, lake_rows([("loud", "/home", 200, 1), ("loud", "/.env", 404, 11), ("v0", "/.env", 404, 1)]
+                                    + [(f"v{i}", page, 200, 1) for i in range(400) for page in ("/home", "/news", f"/{i}")]))
+    expected = sorted(map(tuple, hidden_attackers(logs).collect()))
+    assert len(expected) == 400 and expected[0] == ("v0", 4, (1 / 401 + 1 / 2) / 4, 1 / 2)
+    # No list counts as short now, so that requests are shuffled to the shares of their kind, save for common kinds.
+    monkeypatch.setattr(detect, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(campaigns, "COMMON_CLIENTS", 100, raising=False)
+    met = []
+    monkeypatch.setattr(campaigns, "to_join", lambda rows, key="ip": met.append(rows) or detect.to_join(rows, key))
+    assert sorted(map(tuple, hidden_attackers(logs).collect())) == expected
+    assert {r["url"] for r in met[-1].collect()} == {"/.env"}
