compacted_rollups: shuffle rollups once when they are stored

Symptom: Storing the rollups of a log moved every one of them over the network twice, and read them three times.
Evidence: Over 4.2 million log rows, counting wrote 96 MB of shuffle data. Dealing the counts out again by range of batches read that twice (once to find the ranges) and wrote another 96 MB.
Fix: Rollups are stored where they were counted, in order of batches within each file, so readers still skip the pages of other batches. They wait on the executors' disks between counting and sorting, which keeps a task's memory as it was.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 746 -> 841 s, shuffle 4.11 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 2.54 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2977 -> 2889 s, shuffle 24.50 -> 13.53 GB, spill 0.00 -> 0.00 GB, read 8.01 -> 13.51 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 814 -> 747 s, shuffle 3.88 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 2.68 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 1108 -> 436 MB.

@@ -8,6 +8,7 @@ rollups instead of the raw lake.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,9 +74,17 @@ class RollupStore:
         A batch stored before is replaced, unless a snapshot holds it already.
         """
         entry = self._state()[0] + 1
-        # In order of batches, so a reader can skip the files and row groups of others.
-        (rollups.repartitionByRange("batch_id", "ip").sortWithinPartitions("batch_id")
-         .write.mode("overwrite").parquet(self._path(entry, "rows")))
+        # Rollups just counted wait on the executors' disks, so that no task holds them for counting and for sorting
+        # at once. Those that the caller keeps stay as they are.
+        kept = rollups.storageLevel != StorageLevel.NONE
+        if not kept:
+            rollups.persist(StorageLevel.DISK_ONLY)
+        try:
+            # In order of batches within each file, so a reader can skip the pages of others.
+            rollups.sortWithinPartitions("batch_id").write.mode("overwrite").parquet(self._path(entry, "rows"))
+        finally:
+            if not kept:
+                rollups.unpersist()
         stored = self.spark.read.parquet(self._path(entry, "rows"))
         stored.select("batch_id").distinct().write.mode("overwrite").parquet(self._path(entry, "batches"))
         self._commit(entry)

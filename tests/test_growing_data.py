@@ -5,6 +5,7 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from logwarden.plans import ingest as jobs
@@ -13,8 +14,9 @@ from logwarden.sources.growing import append_growing, read_growing
 from logwarden.sources.lake import read_lake, write_lake
 from logwarden.sources.topic import stream_backlog
 from logwarden.streaming import ingest
-from logwarden.streaming.rollups import RollupStore
+from logwarden.streaming.rollups import RollupStore, batch_rollups
 from logwarden.streaming.runner import drain
+from tests.rows import lake_df
 
 T = dt.datetime(2026, 3, 19)
 
@@ -161,6 +163,29 @@ def test_a_refresh_skips_what_the_snapshot_holds(spark, store):
     assert not any("entry=0/rows" in f for f in files) and any("entry=2/rows" in f for f in files), plan
 
 
+def test_storing_rollups_shuffles_them_only_to_count_them(spark, store, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    log = lake_df(spark, [(ip, "/", "GET", 200, T, batch, T) for batch in (3, 1, 2) for ip in ("a", "a", None)])
+    counted = batch_rollups(log).persist()
+    counted.count()
+    store.add(counted)
+    assert counted.storageLevel.useMemory
+    counted.unpersist()
+    store.add(batch_rollups(log))
+    assert plans[2].count("Exchange hashpartitioning") == 1 and "Exchange rangepartitioning" not in plans[2]
+    assert rows_of(store.batches()) == sorted(
+        [(b, ip, "/", 200, n) for b in (1, 2, 3) for ip, n in (("a", 2), (None, 1))], key=str)
+    for file in store.batches().inputFiles():
+        stored = [r["batch_id"] for r in spark.read.parquet(file).select("batch_id").collect()] if "/rows/" in file else []
+        assert stored == sorted(stored)
+
+
 def test_validation_stores_both_kinds_and_counts_them(spark, workdir):
     messages(spark, f"{workdir}/raw_messages.parquet", 1, 2, payload='{"ip":"%d"}')
     found = jobs.validate_messages(spark, workdir, f"{workdir}/out")
