compacted_rollups: join rollups with their batches only when a batch was stored again

Symptom: Every compaction and refresh sent the list of wanted batches to all executors, a list that grows with the log; above 2 million batches, all rollups were shuffled for the join instead.
Evidence: Over 0.06 GB with 752,184 batches, 42 MB were broadcast, though the range of batch ids alone already picked the same rollups.
Fix: The batches listed in that range are counted first. If all of them are wanted, as with batches that come in order, the rollups are read without a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 746 -> 841 s, shuffle 4.11 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 2.54 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2977 -> 2889 s, shuffle 24.50 -> 13.53 GB, spill 0.00 -> 0.00 GB, read 8.01 -> 13.51 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 814 -> 747 s, shuffle 3.88 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 2.68 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 1108 -> 436 MB.

@@ -107,12 +107,15 @@ class RollupStore:
         return self.spark.read.option("basePath", self.root).parquet(*paths).withColumn("entry", F.col("entry").cast("long"))
 
     def _open_rows(self, entries: list[int], batches: DataFrame) -> DataFrame:
-        """The rollups of stored ``batches``, read without the row groups of earlier and later ones."""
-        first, last, n = batches.agg(F.min("batch_id"), F.max("batch_id"), F.count(F.lit(1))).first()
-        rows = self._read(entries, "rows", "batch_id long, ip string, url string, status int, requests long")
-        wanted = rows.where(F.col("batch_id").between(F.lit(first), F.lit(last)))
-        few = F.broadcast(batches) if n <= MAX_BROADCAST_BATCHES else batches
-        return wanted.join(few, ["batch_id", "entry"], "left_semi").select("batch_id", *self.COUNTS)
+        """The rollups of stored ``batches``, read without the pages of earlier and later ones."""
+        first, last, n = batches.agg(F.min("batch_id"), F.max("batch_id"), F.count("batch_id")).first()
+        in_range = F.col("batch_id").between(F.lit(first), F.lit(last))
+        rows = self._read(entries, "rows", "batch_id long, ip string, url string, status int, requests long").where(in_range)
+        # Only if a batch came late or again may others lie between them, which a join then leaves out.
+        if self._read(entries, "batches", "batch_id long").where(in_range).count() > n:
+            few = F.broadcast(batches) if n <= MAX_BROADCAST_BATCHES else batches
+            rows = rows.join(few, ["batch_id", "entry"], "left_semi")
+        return rows.select("batch_id", *self.COUNTS)
 
     def compact(self, cut: int) -> bool:
         """Merges all batches up to ``cut`` that the snapshot lacks into a new one; false if there are none."""

@@ -163,6 +163,16 @@ def test_a_refresh_skips_what_the_snapshot_holds(spark, store):
     assert not any("entry=0/rows" in f for f in files) and any("entry=2/rows" in f for f in files), plan
 
 
+def test_only_batches_stored_again_are_told_apart_by_a_join(spark, store):
+    joins = lambda: store.refresh()._jdf.queryExecution().optimizedPlan().toString().count("Join")
+    store.add(rollups(spark, 1, 2, 5, 6))
+    store.compact(2)
+    store.add(rollups(spark, 2, 7))
+    assert joins() == 0 and total(store) == 2 + 3 + 6 + 7 + 8
+    store.add(rollups(spark, 5))
+    assert joins() == 1 and total(store) == 26
+
+
 def test_storing_rollups_shuffles_them_only_to_count_them(spark, store, monkeypatch):
     plans, write = [], DataFrameWriter.parquet
 
