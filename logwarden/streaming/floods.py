@@ -2,10 +2,11 @@
 
 A request belongs to the minute of its time, or of its arrival if its clock runs
 ahead. A minute takes requests that arrive up to ``lateness`` after its end, and
-is then closed. Spark counts requests per minute and client, and from these
-counts each minute's requests and clients; both states drop a minute when it
-closes. Every closed minute is published once, compared with the hour before it.
-The counts of that hour are kept at hand, and read back after a restart.
+is then closed. Spark counts requests per minute and client, in a state that
+drops a minute when it closes. All clients of a minute leave it together, so
+its requests and clients are summed up right there. Every closed minute is
+published once, compared with the hour before it. The counts of that hour are
+kept at hand, and read back after a restart.
 """
 
 from __future__ import annotations
@@ -31,17 +32,24 @@ def _in_time(logs: DataFrame, lateness: int) -> DataFrame:
         seen_at.alias("seen_at"), "ip")
 
 
-def minute_counts(logs: DataFrame, lateness: int = 60) -> DataFrame:
-    """(window_start, requests, clients) of each minute, for a stored log or a stream of it.
+def client_counts(logs: DataFrame, lateness: int = 60) -> DataFrame:
+    """(window_start, ip, n) of each minute and client, for a stored log or a stream of it.
 
-    A stream gives a minute when no request in order of arrival can reach it any more.
+    A stream gives a minute, whole, when no request in order of arrival can reach it any more.
     """
     # A second more, since requests that arrive exactly at the limit still count.
     rows = _in_time(logs, lateness).withWatermark("seen_at", f"{lateness + 1} seconds")
-    per_client = rows.groupBy(F.window("seen_at", "1 minute").alias("minute"), "ip").agg(F.count(F.lit(1)).alias("n"))
-    return per_client.groupBy(F.window(F.window_time("minute"), "1 minute").alias("of")).agg(
-        F.sum("n").alias("requests"), F.count("ip").alias("clients")).select(
-        F.col("of.start").alias("window_start"), "requests", "clients")
+    return rows.groupBy(F.window("seen_at", "1 minute").alias("minute"), "ip").agg(F.count(F.lit(1)).alias("n")).select(
+        F.col("minute.start").alias("window_start"), "ip", "n")
+
+
+def _per_minute(per_client: DataFrame) -> DataFrame:
+    return per_client.groupBy("window_start").agg(F.sum("n").alias("requests"), F.count("ip").alias("clients"))
+
+
+def minute_counts(logs: DataFrame, lateness: int = 60) -> DataFrame:
+    """(window_start, requests, clients) of each minute of a stored log."""
+    return _per_minute(client_counts(logs, lateness))
 
 
 def with_usual(minutes: DataFrame) -> DataFrame:
@@ -85,7 +93,7 @@ def watch_floods(log_stream: DataFrame, out: str, checkpoint: str, lateness: int
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         nonlocal known
-        spark, closed = batch.sparkSession, batch.persist()
+        spark, closed = batch.sparkSession, _per_minute(batch).persist()
         try:
             if known is None:
                 earlier = read_versions(spark, out)
@@ -96,7 +104,7 @@ def watch_floods(log_stream: DataFrame, out: str, checkpoint: str, lateness: int
         finally:
             closed.unpersist()
 
-    writer = (minute_counts(log_stream, lateness).writeStream.outputMode("append").foreachBatch(publish)
+    writer = (client_counts(log_stream, lateness).writeStream.outputMode("append").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     return with_trigger(writer, trigger, available_now).start()
 

@@ -39,7 +39,8 @@ def test_minutes_are_published_once_however_the_stream_is_cut(spark, workdir):
     for part in range(6):
         add_file(spark, src, f"b{part}", rows[part * 100:(part + 1) * 100 if part < 5 else None])
         if part in (2, 5):  # the second run goes on where the first one stopped
-            drain(floods.watch_floods(stream_of(spark, src + "/*"), out, state, available_now=True))
+            query = drain(floods.watch_floods(stream_of(spark, src + "/*"), out, state, available_now=True))
+            assert len(query.lastProgress.stateOperators) == 1
     want = expected(rows)
     published = sorted(map(tuple, floods.read_floods(spark, out).collect()))
     assert 0 < len(want) - len(published) <= 3 and published == want[:len(published)]
