@@ -26,11 +26,11 @@ def slot_of(gap: int) -> Column:
 
 
 def join_slots(slots: DataFrame, keys, gap: int) -> DataFrame:
-    """Adds ``started_at``, the start of the slot's run, to slots with ``slot, first, last`` (earliest, latest time).
+    """Adds ``started_at``, the start of the slot's run, to slots with ``first, last`` (earliest, latest time).
 
     A run goes on while the next row comes at most ``gap`` seconds later.
     """
-    order = Window.partitionBy(*keys).orderBy("slot")
+    order = Window.partitionBy(*keys).orderBy("first")
     pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order))
     starts = slots.withColumn("start", F.when(F.coalesce(pause > gap * MICROS, F.lit(True)), F.col("first")))
     return starts.withColumn("started_at", F.last("start", ignorenulls=True).over(order)).drop("start")
@@ -68,31 +68,30 @@ def visit_funnel(logs: DataFrame, stages=DEFAULT_STAGES, rules=DEFAULT_RULES, ga
     to it, at times that never decrease. ``pct`` is the share of the visits that
     reach the first stage.
 
-    Pages seen at the same time are one set. How far a slot takes a visit is
-    worked out for every stage the visit may have reached before, so the slots
-    of a visit only need to be chained.
+    Pages seen at the same time are taken in order of their stages. How far a
+    slot takes a visit is worked out for every stage the visit may have reached
+    before, so the slots of a visit only need to be chained.
     """
     stages = sorted(stages)
     if len(stages) > MAX_STAGES:
         raise ValueError(f"a funnel may have at most {MAX_STAGES} stages")
     clean = clean_traffic(logs, rules).where(F.col("ip").isNotNull() & F.col("time").isNotNull())
-    pages = F.lit(0).cast("bigint")
+    stages_of: dict[str, list[int]] = {}
     for i, (_, _, url) in enumerate(stages):
-        pages = pages.bitwiseOR(F.when(F.col("url") == F.lit(url), F.lit(1 << i)).otherwise(F.lit(0)).cast("bigint"))
-    moments = clean.groupBy("ip", slot_of(gap).alias("slot"), "time").agg(F.bit_or(pages).alias("pages"))
+        stages_of.setdefault(url, []).append(i)
+    seen = []
+    for nth in range(max(map(len, stages_of.values()))):  # more than once only if a page stands for several stages
+        stage = F.coalesce(*[F.when(F.col("url") == F.lit(url), F.lit(found[nth]))
+                             for url, found in stages_of.items() if nth < len(found)])
+        seen.append(F.collect_set(F.when(stage.isNotNull(), F.struct("time", stage.alias("stage")))))
+    slots = clean.groupBy("ip", slot_of(gap).alias("slot")).agg(
+        F.min("time").alias("first"), F.max("time").alias("last"), F.sort_array(F.concat(*seen)).alias("seen"))
 
-    steps = F.array(*[F.struct(F.lit(i).alias("from"), F.lit(1 << i).cast("bigint").alias("page"))
-                      for i in range(len(stages))])
     before = F.array(*[F.lit(i) for i in range(len(stages) + 1)])
-    advance = lambda reached, seen: F.aggregate(steps, reached, lambda at, s: F.when(
-        (s["from"] == at) & (seen.bitwiseAND(s["page"]) != 0), at + 1).otherwise(at))
-    seen = F.filter(F.sort_array(F.collect_list(F.struct("time", "pages"))), lambda m: m["pages"] != 0)
-    slots = moments.groupBy("ip", "slot").agg(F.min("time").alias("first"), F.max("time").alias("last"), seen.alias("seen"))
-    slots = slots.withColumn("reach", F.aggregate("seen", before, lambda reach, m: F.transform(
-        reach, lambda reached: advance(reached, m["pages"])))).drop("seen")
-
+    slots = slots.select("ip", "first", "last", F.aggregate("seen", before, lambda reach, m: F.transform(
+        reach, lambda reached: F.when(reached == m["stage"], reached + 1).otherwise(reached))).alias("reach"))
     visits = join_slots(slots, ["ip"], gap).groupBy("ip", "started_at").agg(
-        F.sort_array(F.collect_list(F.struct("slot", "reach"))).alias("slots"))
+        F.sort_array(F.collect_list(F.struct("first", "reach"))).alias("slots"))
     reached = F.aggregate("slots", F.lit(0), lambda at, s: F.get(s["reach"], at))
     totals = visits.select(reached.alias("reached")).agg(
         *[F.count_if(F.col("reached") > i).alias(f"stage_{i}") for i in range(len(stages))])

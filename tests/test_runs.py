@@ -12,6 +12,7 @@ from tests.rows import lake_df
 
 T0 = dt.datetime(2026, 3, 19)
 STAGES = [(1, "Home", "/home"), (2, "Products", "/products"), (3, "Cart", "/cart")]
+AGAIN = [*STAGES, (4, "Back home", "/home"), (5, "More products", "/products")]
 RULES = (Rule("brute_force", 401, 3, 1), Rule("guesser", 401, 1, 2), Rule("scanner", 404, 2, 3))
 
 
@@ -57,17 +58,18 @@ def test_runs_match_python(spark, seed, gap):
 
     never = (Rule("never", 404, 1000, 1),)
     visits = [run for ip in {r[0] for r in timed} for run in in_runs([r for r in timed if r[0] == ip and r[3] == 200], gap)]
-    reached = collections.Counter()
-    for visit in visits:
-        since = dt.datetime.min
-        for step, _, url in STAGES:
-            later = [r[4] for r in visit if r[1] == url and r[4] >= since]
-            if not later:
-                break
-            since = min(later)
-            reached[step] += 1
-    found = runs.visit_funnel(logs, STAGES, never, gap).collect()
-    assert {r["step"]: r["visits"] for r in found} == {step: reached[step] for step, _, _ in STAGES}
+    for stages in (STAGES, AGAIN):
+        reached = collections.Counter()
+        for visit in visits:
+            since = dt.datetime.min
+            for step, _, url in stages:
+                later = [r[4] for r in visit if r[1] == url and r[4] >= since]
+                if not later:
+                    break
+                since = min(later)
+                reached[step] += 1
+        found = runs.visit_funnel(logs, stages, never, gap).collect()
+        assert {r["step"]: r["visits"] for r in found} == {step: reached[step] for step, _, _ in stages}
 
     moves = collections.Counter()
     paged = [r for r in timed if r[1] is not None and r[3] == 200]
@@ -76,3 +78,8 @@ def test_runs_match_python(spark, seed, gap):
             pages = [None, *(r[1] for r in visit), None]
             moves.update(zip(pages, pages[1:]))
     assert {(r["from_url"], r["to_url"]): r["moves"] for r in runs.page_flow(logs, never, gap).collect()} == moves
+
+
+def test_a_visit_funnel_shuffles_clean_rows_once_by_slot_and_once_by_client(spark):
+    plan = runs.visit_funnel(lake_df(spark, log_rows(1, 60)), STAGES)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
